@@ -69,24 +69,25 @@ def quarantine_reasons(records: DataFrame, unit: str = "s") -> DataFrame:
     update whose delay is present but not an integer).  NULL delays and NULL
     routes are not reasons.  ``value`` is kept unchanged.
     """
-    payload = F.from_json(F.col("value"), EVENT_PAYLOAD)
+    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, {"mode": "PERMISSIVE"})
     with_payload = records.select(
         *RECORD_KEY, "msg_timestamp", "value",
-        is_json_object(F.col("value")).alias("is_object"),
         payload.getField("event_type").alias("event_type"),
         payload.getField("delay_seconds").alias("delay_seconds"),
         epoch_to_event_time(payload.getField("timestamp"), unit).alias("event_time"),
-        F.get_json_object(F.col("value"), "$.delay_seconds").alias("raw_delay"),
     )
+    # The second and third looks at the text (object test, raw delay field)
+    # sit inside CASE branches, so they run only for the few rows that need
+    # them: a parsed event_type proves the text is an object.
+    not_object = ~F.coalesce(is_json_object(F.col("value")), F.lit(False))
+    raw_delay_present = F.get_json_object(F.col("value"), "$.delay_seconds").isNotNull()
     reason = (
-        F.when(~F.coalesce(F.col("is_object"), F.lit(False)), F.lit("not_json_object"))
-        .when(F.col("event_type").isNull(), F.lit("no_event_type"))
+        F.when(F.col("event_type").isNull(),
+               F.when(not_object, F.lit("not_json_object")).otherwise(F.lit("no_event_type")))
         .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
         .when(
-            (F.col("event_type") == F.lit("trip_update"))
-            & F.col("raw_delay").isNotNull()
-            & F.col("delay_seconds").isNull(),
-            F.lit("bad_delay"),
+            (F.col("event_type") == F.lit("trip_update")) & F.col("delay_seconds").isNull(),
+            F.when(raw_delay_present, F.lit("bad_delay")),
         )
     )
     return (
