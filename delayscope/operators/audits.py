@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
+from delayscope.session import shared_folder
 from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_date
@@ -21,7 +23,15 @@ def late_event_audit(parsed: DataFrame, allowance_seconds: int = 30, bucket_seco
     event time of all records before it.  Expects the record key,
     ``msg_timestamp`` and ``event_time``.
     """
-    rows = parsed.where(F.col("event_time").isNotNull()).select(*RECORD_KEY, "msg_timestamp", "event_time")
+    # The scan feeds both the per-bucket windows and the bucket summary; the
+    # narrow deduplicated rows are materialised once in the shared checkpoint
+    # folder so the topic is parsed once and the lineage is cut.
+    shared_folder(parsed.sparkSession)
+    rows = (
+        parsed.where(F.col("event_time").isNotNull())
+        .select(*RECORD_KEY, "msg_timestamp", "event_time")
+        .checkpoint(eager=True)
+    )
     bucket = F.floor(F.unix_seconds(F.col("msg_timestamp")) / F.lit(bucket_seconds))
     scanned = prior_max(rows, "event_time", bucket, BROKER_ORDER)
     behind_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("event_time"))

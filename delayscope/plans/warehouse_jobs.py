@@ -20,7 +20,7 @@ from delayscope.functions.timefns import as_date, default_day_range
 from delayscope.operators.delays import daily_enriched
 from delayscope.operators.messages import parse_minute_topic
 from delayscope.schemas import DAILY_COLUMNS
-from delayscope.session import use_utc
+from delayscope.session import shared_folder, use_utc
 from delayscope.sources.warehouse import read_warehouse
 
 WAREHOUSE_DDL = (
@@ -66,6 +66,7 @@ def write_daily(spark: SparkSession, rows: DataFrame, location: str, start: str
     adds files without replacing anything, as the original job did.
     """
     start, end = as_date(start), as_date(end)
+    shared_folder(spark)
     # The rows are small (route-days); materialising them once cuts the
     # lineage back to the topic scan and lets the date list below be read
     # without recomputing the aggregation.
@@ -127,6 +128,7 @@ def repair_duplicates(spark: SparkSession, location: str) -> DataFrame:
     write never reads the files it replaces; each affected partition is then
     swapped by dynamic partition overwrite.  Returns the table afterwards.
     """
+    shared_folder(spark)
     table = read_warehouse(spark, location)
     dup_dates = (
         table.groupBy(*DAILY_COLUMNS).count().where(F.col("count") > 1).select("event_date").distinct()
