@@ -24,7 +24,16 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_topic_dump(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """A dumped topic with the record columns: partition, offset, broker time, value."""
-    df = read_landed(spark, folder, topic)
+    return topic_records(read_landed(spark, folder, topic))
+
+
+def read_topic_path(spark: SparkSession, path: str) -> DataFrame:
+    """A topic dump stored at ``path`` (Parquet with the record columns)."""
+    return topic_records(spark.read.parquet(path))
+
+
+def topic_records(df: DataFrame) -> DataFrame:
+    """Normalise a topic dump's record columns and their types."""
     return df.select(
         F.col("kafka_partition").cast("int").alias("kafka_partition"),
         F.col("msg_offset").cast("long").alias("msg_offset"),

@@ -96,3 +96,17 @@ def test_routes_csv_keeps_text(spark, tmp_folder):
     assert [tuple(r) for r in rows] == [("007", 'a "b", c', " Gare Léon "), ("8", None, "x\ny")]
     assert read_schedule_csv(spark, f"{tmp_folder}/absent.txt") is None
     assert load_routes(spark, f"{tmp_folder}/absent.txt") is None
+
+
+def test_command_line_nightly_and_register(spark, tmp_folder):
+    from delayscope.plans import cli
+
+    src = f"{tmp_folder}/topic"
+    minute_records(spark, RECS).write.parquet(src)
+    args = cli.parser().parse_args(["nightly", "--minute-topic", src, "--warehouse", f"{tmp_folder}/wh",
+                                    "--start", "2024-01-01", "--end", "2024-01-03"])
+    args.run(spark, args)
+    assert read_warehouse(spark, f"{tmp_folder}/wh").count() == 3
+    args = cli.parser().parse_args(["register", "--warehouse", f"{tmp_folder}/wh", "--database", "cli_test"])
+    args.run(spark, args)
+    assert spark.table("cli_test.route_delay_daily").count() == 3
