@@ -30,7 +30,7 @@ WAREHOUSE_DDL = (
 
 
 def register_warehouse(spark: SparkSession, location: str, database: str = "transit",
-                       table: str = "route_delay_daily") -> str:
+                       table: str = "route_delay_daily", properties: dict[str, str] | None = None) -> str:
     """Register the folder as an external partitioned table and recover its partitions.
 
     Idempotent: the database and table are created only if absent, and
@@ -38,10 +38,13 @@ def register_warehouse(spark: SparkSession, location: str, database: str = "tran
     Returns the qualified table name.
     """
     name = f"{database}.{table}"
+    props = ""
+    if properties:
+        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({WAREHOUSE_DDL}) USING parquet "
-        f"PARTITIONED BY (event_date) LOCATION '{location}'"
+        f"PARTITIONED BY (event_date) LOCATION '{location}'{props}"
     )
     spark.catalog.recoverPartitions(name)
     return name

@@ -86,12 +86,17 @@ def read_snapshot_files(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def files_to_snapshots(files: DataFrame) -> DataFrame:
-    """Turn binaryFile rows into snapshot rows."""
+    """Turn binaryFile rows into snapshot rows.
+
+    The fetch time is taken from the file name; a file named otherwise gets
+    its modification time, so every event of a snapshot shares one stamp.
+    """
     name = r"feed-(\d+)-(\d+)\.pb$"
+    from_name = F.nullif(F.regexp_extract("path", name, 1), F.lit("")).cast("long")
     return files.select(
-        F.regexp_extract("path", name, 2).cast("long").alias("snapshot_id"),
+        F.nullif(F.regexp_extract("path", name, 2), F.lit("")).cast("long").alias("snapshot_id"),
         F.regexp_extract("path", r"/([^/]+)/dt=[^/]+/[^/]+$", 1).alias("feed_kind"),
         F.col("path").alias("source_path"),
-        F.regexp_extract("path", name, 1).cast("long").alias("fetched_at"),
+        F.coalesce(from_name, F.unix_seconds("modificationTime")).alias("fetched_at"),
         F.col("content"),
     )

@@ -110,3 +110,17 @@ def test_command_line_nightly_and_register(spark, tmp_folder):
     args = cli.parser().parse_args(["register", "--warehouse", f"{tmp_folder}/wh", "--database", "cli_test"])
     args.run(spark, args)
     assert spark.table("cli_test.route_delay_daily").count() == 3
+
+
+def test_union_by_name_and_file_count(spark, tmp_folder):
+    from delayscope.sources.warehouse import union_daily_frames, warehouse_files
+
+    narrow = spark.createDataFrame([("A", 1.0, D(2024, 1, 1))], "route_id string, avg_delay_seconds double, event_date date")
+    wide = spark.createDataFrame([("A", "a", "Alpha", 1.0, D(2024, 1, 1))],
+                                 "route_id string, route_short_name string, route_long_name string, "
+                                 "avg_delay_seconds double, event_date date")
+    both = union_daily_frames(narrow, wide)
+    assert both.count() == 2 and both.columns[:3] == ["route_id", "route_short_name", "route_long_name"]
+    both.write.partitionBy("event_date").parquet(f"{tmp_folder}/wh")
+    files = warehouse_files(spark, f"{tmp_folder}/wh").collect()
+    assert [(r.event_date, r.rows) for r in files] == [(D(2024, 1, 1), 2)] and files[0].files >= 1
