@@ -78,7 +78,8 @@ def read_snapshot_files(spark: SparkSession, landing: str) -> DataFrame:
     """Snapshots landed as ``.pb`` files (``feed-<fetched_at>-<n>.pb`` under ``<kind>/dt=<date>/``).
 
     ``fetched_at`` comes from the file name; ``snapshot_id`` from the landing
-    sequence number ``n``.
+    sequence number ``n``.  Spark's file scan skips zero-length files, so an
+    empty fetch landed as an empty file yields no row (it holds no events).
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pb").option(
         "recursiveFileLookup", "true").load(landing)
