@@ -60,3 +60,17 @@ def stop_delay_ranking(valid_events: DataFrame, min_events: int = 20, k: int = 1
     return ranked(per_stop.orderBy(*order).limit(k), *order).select(
         "rank", "stop_id", "event_count", "avg_delay_seconds"
     )
+
+
+def stop_route_delay_matrix(valid_events: DataFrame, min_events: int = 20) -> DataFrame:
+    """Mean event delay per (stop, route) pair with at least ``min_events`` events.
+
+    Shows where along a route delay builds up.  Partial aggregation keeps a
+    hot route from gathering its events in one task.
+    """
+    return (
+        valid_events.where(F.col("stop_id").isNotNull())
+        .groupBy("stop_id", "route_id")
+        .agg(F.count(F.lit(1)).alias("event_count"), F.avg("delay_seconds").alias("avg_delay_seconds"))
+        .where(F.col("event_count") >= F.lit(min_events))
+    )

@@ -128,3 +128,33 @@ def tail_preview(daily: DataFrame, n: int = 5) -> DataFrame:
 def chronological_listing(daily: DataFrame) -> DataFrame:
     """The whole table in date and route order, NULLs last."""
     return daily.select(*DAILY_COLUMNS).orderBy(F.asc_nulls_last("event_date"), F.asc_nulls_last("route_id"))
+
+
+def route_delay_variability(daily: DataFrame, as_of: str | dt.date, days: int = 30) -> DataFrame:
+    """Per route over the look-back: how much its daily means swing, not just their level.
+
+    ``stddev_daily`` is the sample standard deviation of the daily means (NULL
+    with fewer than two values); ``spread`` is the largest minus the smallest.
+    """
+    return (
+        _since(daily, as_of, days)
+        .where(F.col("avg_delay_seconds").isNotNull())
+        .groupBy("route_id")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("avg_delay_seconds").alias("mean_daily"),
+            F.stddev_samp("avg_delay_seconds").alias("stddev_daily"),
+            F.min("avg_delay_seconds").alias("min_daily"),
+            F.max("avg_delay_seconds").alias("max_daily"),
+        )
+        .withColumn("spread", F.col("max_daily") - F.col("min_daily"))
+    )
+
+
+def route_weekday_profile(daily: DataFrame) -> DataFrame:
+    """Mean of daily means per route and ISO day of week (1 = Monday .. 7 = Sunday)."""
+    iso_weekday = (F.pmod(F.dayofweek("event_date") + F.lit(5), F.lit(7)) + F.lit(1)).cast("int")
+    return (
+        daily.groupBy("route_id", iso_weekday.alias("iso_weekday"))
+        .agg(F.count(F.lit(1)).alias("days"), F.avg("avg_delay_seconds").alias("avg_delay_seconds"))
+    )

@@ -397,3 +397,20 @@ def feed_to_daily_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     from delayscope.sources.warehouse import read_warehouse
 
     return read_warehouse(spark, f"{out}/warehouse")
+
+
+# --- further analyses --------------------------------------------------------
+
+def route_delay_variability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, spread of daily means over the last 30 days."""
+    return reports.route_delay_variability(_daily(spark, folder), AS_OF, days=30)
+
+
+def route_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, mean of daily means by ISO day of week."""
+    return reports.route_weekday_profile(_daily(spark, folder))
+
+
+def stop_route_delay_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay per (stop, route) pair with at least 20 events."""
+    return places.stop_route_delay_matrix(messages.valid_delay_events(_updates(spark, folder)))
