@@ -120,12 +120,17 @@ def stale_snapshot_audit(snapshots: DataFrame, bucket_seconds: int = 3600) -> Da
         F.col("prev_snapshot_id").alias("previous_snapshot_id"),
         (F.col("fetched_at") - F.col("prev_fetched_at")).alias("seconds_since_previous"),
     )
+    # Candidates are few (one per unchanged poll).  Broadcasting them after a
+    # bounded count lets each side fetch only the candidates' bytes, so the
+    # byte comparison never shuffles the whole snapshot table.
+    pairs = broadcast_if_bounded(candidates)
     content = snapshots.select("snapshot_id", "content")
-    confirmed = (
-        candidates.join(content, "snapshot_id")
-        .join(content.withColumnRenamed("snapshot_id", "previous_snapshot_id")
-              .withColumnRenamed("content", "previous_content"), "previous_snapshot_id")
-        .where(F.col("content") == F.col("previous_content"))
-    )
+    current = content.join(pairs, "snapshot_id")
+    previous = content.select(
+        F.col("snapshot_id").alias("previous_snapshot_id"), F.col("content").alias("previous_content")
+    ).join(broadcast_if_bounded(candidates.select("previous_snapshot_id").distinct()), "previous_snapshot_id",
+           "left_semi")
+    confirmed = current.join(previous, "previous_snapshot_id").where(
+        F.col("content") == F.col("previous_content"))
     return confirmed.select("snapshot_id", "feed_kind", "fetched_at", "previous_snapshot_id",
                             "seconds_since_previous")
