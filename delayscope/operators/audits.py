@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from delayscope.session import shared_folder
 from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_date
@@ -15,7 +14,7 @@ from delayscope.operators.ordered import prior_max, previous_row
 BROKER_ORDER = ["msg_timestamp", "kafka_partition", "msg_offset"]
 
 
-def late_event_audit(parsed: DataFrame, allowance_seconds: int = 30, bucket_seconds: int = 60) -> DataFrame:
+def late_event_audit(parsed: DataFrame, allowance_seconds: int = 30, buckets: int | None = None) -> DataFrame:
     """Per broker day: records, records later than the watermark allowance, worst lateness.
 
     Records (one per record key) are taken in broker order; a record is late
@@ -23,17 +22,10 @@ def late_event_audit(parsed: DataFrame, allowance_seconds: int = 30, bucket_seco
     event time of all records before it.  Expects the record key,
     ``msg_timestamp`` and ``event_time``.
     """
-    # The scan feeds both the per-bucket windows and the bucket summary; the
-    # narrow deduplicated rows are materialised once in the shared checkpoint
-    # folder so the topic is parsed once and the lineage is cut.
-    shared_folder(parsed.sparkSession)
-    rows = (
-        parsed.where(F.col("event_time").isNotNull())
-        .select(*RECORD_KEY, "msg_timestamp", "event_time")
-        .checkpoint(eager=True)
-    )
-    bucket = F.floor(F.unix_seconds(F.col("msg_timestamp")) / F.lit(bucket_seconds))
-    scanned = prior_max(rows, "event_time", bucket, BROKER_ORDER)
+    # The range-bucketed rows are materialised once by prior_max, so the topic
+    # is parsed once even though the scan has two branches.
+    rows = parsed.where(F.col("event_time").isNotNull()).select(*RECORD_KEY, "msg_timestamp", "event_time")
+    scanned = prior_max(rows, "event_time", BROKER_ORDER, buckets=buckets)
     behind_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("event_time"))
     late = F.col("prior_max").isNotNull() & (behind_us > F.lit(allowance_seconds * 1_000_000))
     return scanned.groupBy(utc_date(F.col("msg_timestamp")).alias("broker_date")).agg(
@@ -100,7 +92,7 @@ def unmatched_route_ids(parsed_minutes: DataFrame, routes: DataFrame) -> DataFra
     return per_route.join(known, "route_id", "left_anti")
 
 
-def stale_snapshot_audit(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def stale_snapshot_audit(snapshots: DataFrame, buckets: int | None = None) -> DataFrame:
     """Snapshots whose non-empty bytes equal those of the previous snapshot of the same feed.
 
     Neighbours are found on SHA-256 digests in (fetched_at, snapshot_id)
@@ -112,9 +104,8 @@ def stale_snapshot_audit(snapshots: DataFrame, bucket_seconds: int = 3600) -> Da
         F.sha2(F.col("content"), 256).alias("digest"),
         F.length("content").alias("size"),
     )
-    bucket = F.floor(F.col("fetched_at") / F.lit(bucket_seconds))
-    with_prev = previous_row(s, ["feed_kind"], bucket, ["fetched_at", "snapshot_id"],
-                             ["snapshot_id", "fetched_at", "digest"])
+    with_prev = previous_row(s, ["feed_kind"], ["fetched_at", "snapshot_id"],
+                             ["snapshot_id", "fetched_at", "digest"], buckets=buckets)
     candidates = with_prev.where((F.col("size") > 0) & (F.col("digest") == F.col("prev_digest"))).select(
         "snapshot_id", "feed_kind", "fetched_at",
         F.col("prev_snapshot_id").alias("previous_snapshot_id"),
