@@ -13,6 +13,22 @@ TOPIC_COLUMNS = ["kafka_partition", "msg_offset", "msg_timestamp", "value"]
 SNAPSHOT_COLUMNS = ["snapshot_id", "feed_kind", "source_path", "fetched_at", "content"]
 
 
+def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A large landing is many files and row groups, and its scan already has
+    ample partitions; then this is a no-op and adds no shuffle.  A small
+    table stored as one row group would otherwise be parsed (JSON, protobuf)
+    by a single task.  Spreading hashes on the record key, which is
+    deterministic on retry and already satisfies the later deduplication by
+    that key, so the deduplication adds no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -24,12 +40,12 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_topic_dump(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """A dumped topic with the record columns: partition, offset, broker time, value."""
-    return topic_records(read_landed(spark, folder, topic))
+    return spread_small_input(topic_records(read_landed(spark, folder, topic)), "kafka_partition", "msg_offset")
 
 
 def read_topic_path(spark: SparkSession, path: str) -> DataFrame:
     """A topic dump stored at ``path`` (Parquet with the record columns)."""
-    return topic_records(spark.read.parquet(path))
+    return spread_small_input(topic_records(spark.read.parquet(path)), "kafka_partition", "msg_offset")
 
 
 def topic_records(df: DataFrame) -> DataFrame:
@@ -71,7 +87,7 @@ def kafka_records(raw: DataFrame) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, folder: str, name: str = "feed_snapshots") -> DataFrame:
     """Landed feed snapshots with their fetch time and raw bytes."""
-    return read_landed(spark, folder, name).select(*SNAPSHOT_COLUMNS)
+    return spread_small_input(read_landed(spark, folder, name).select(*SNAPSHOT_COLUMNS), "snapshot_id")
 
 
 def read_snapshot_files(spark: SparkSession, landing: str) -> DataFrame:
