@@ -66,7 +66,7 @@ def write_daily(spark: SparkSession, rows: DataFrame, location: str, start: str
     ``mode="replace"`` (default) makes every in-range date hold exactly the
     new rows: dates with rows are replaced, dates without rows are cleared,
     other dates are untouched, so reruns are idempotent.  ``mode="append"``
-    adds files without replacing anything, as the original job did.
+    adds files without replacing anything, so a rerun duplicates the day.
     """
     start, end = as_date(start), as_date(end)
     shared_folder(spark)
