@@ -89,6 +89,7 @@ def test_mixed_layouts_and_empty_folder(spark, tmp_folder):
 
 
 def test_routes_csv_keeps_text(spark, tmp_folder):
+    # A made-up routes file with a byte-order mark, quotes, commas and a line break.
     path = f"{tmp_folder}/routes.txt"
     with open(path, "w", encoding="utf-8") as f:
         f.write('﻿route_id,route_short_name,route_long_name,route_type\n007,"a ""b"", c", Gare Léon ,3\n8,,"x\ny",3\n')
@@ -124,3 +125,30 @@ def test_union_by_name_and_file_count(spark, tmp_folder):
     both.write.partitionBy("event_date").parquet(f"{tmp_folder}/wh")
     files = warehouse_files(spark, f"{tmp_folder}/wh").collect()
     assert [(r.event_date, r.rows) for r in files] == [(D(2024, 1, 1), 2)] and files[0].files >= 1
+
+
+def test_schedule_folder_loads_present_files(spark, tmp_folder):
+    from delayscope.sources.static import read_schedule_folder, typed_stops
+
+    with open(f"{tmp_folder}/stops.txt", "w", encoding="utf-8") as f:
+        f.write("stop_id,stop_name,stop_lat,stop_lon,location_type,parent_station\n"
+                "S1,Main, 42.1 ,-71.0,0,\nS1,Main, 42.1 ,-71.0,0,\nS2,Bad,x,,1,P\n")
+    with open(f"{tmp_folder}/agency.txt", "w", encoding="utf-8") as f:
+        f.write("agency_id,agency_name\nA,Transit\n")
+    tables = read_schedule_folder(spark, tmp_folder)
+    assert sorted(tables) == ["agency", "stops"]
+    stops = sorted(tuple(r) for r in typed_stops(tables["stops"]).collect())
+    assert stops == [("S1", "Main", 42.1, -71.0, 0, None), ("S2", "Bad", None, None, 1, "P")]
+
+
+def test_kafka_paths_reach_the_kafka_source(spark):
+    import pytest
+
+    from delayscope.streaming.sources import record_stream
+
+    try:
+        record_stream(spark, "kafka://localhost:9/trip_updates")
+    except Exception as exc:  # without the connector Spark names the missing source
+        assert "kafka" in str(exc).lower()
+    else:
+        pytest.skip("Kafka connector present; nothing to check without a broker")
