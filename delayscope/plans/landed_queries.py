@@ -14,11 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.functions.jsonfns import encode_json
 from delayscope.operators import audits, delays, feed, messages, places, reports, stats
+from delayscope.operators.enrich import attach_route_names
 from delayscope.plans import ingest_jobs, warehouse_jobs
+from delayscope.schemas import DAILY_COLUMNS, TRIP_EVENT_FIELDS
 from delayscope.session import run_folder, use_utc
 from delayscope.sources import landed
-from delayscope.sources.static import stop_coordinates, typed_stops
+from delayscope.sources.static import load_routes, stop_coordinates, typed_stops
+from delayscope.sources.warehouse import read_warehouse
+from delayscope.streaming.live_delays import minute_delay_messages
 
 # Report date for the landed period (2025-02-03 to 2025-03-02).
 AS_OF = "2025-03-02"
@@ -109,17 +114,12 @@ def network_trend_from_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Trip events re-encoded as JSON messages with explicit nulls."""
-    from delayscope.functions.jsonfns import encode_json
-    from delayscope.schemas import TRIP_EVENT_FIELDS
-
     trips = _updates(spark, folder).where(F.col("event_type") == F.lit("trip_update"))
     return trips.select("kafka_partition", "msg_offset", encode_json(*TRIP_EVENT_FIELDS).alias("value"))
 
 
 def minute_delay_message_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Minute means written as minute-delay messages, then read back as the daily build reads them."""
-    from delayscope.streaming.live_delays import minute_delay_messages
-
     out = run_folder(spark, "minute-delay-messages")
     minute_delay_messages(minute_route_delay(spark, folder)).write.text(out)
     records = spark.read.text(out).select(
@@ -231,8 +231,6 @@ def nightly_daily_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_build_missing_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly build without a routes file: NULL names, five columns."""
-    from delayscope.sources.static import load_routes
-
     wh = run_folder(spark, "warehouse")
     routes = load_routes(spark, f"{wh}-static/routes.txt")
     records = landed.read_topic_dump(spark, folder, "delay_messages")
@@ -294,7 +292,7 @@ def route_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column count and number of date partitions of the warehouse table."""
-    return reports.table_summary(_daily(spark, folder).select(*reports.DAILY_COLUMNS))
+    return reports.table_summary(_daily(spark, folder).select(*DAILY_COLUMNS))
 
 
 def head_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,13 +387,8 @@ def feed_to_daily_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
         F.col("route_id").isNotNull() & F.col("delay_seconds").isNotNull()
     ).select("route_id", "delay_seconds", F.timestamp_seconds("timestamp").alias("event_time"))
     daily = delays.daily_from_minutes(delays.minute_route_delays(events))
-    from delayscope.operators.enrich import attach_route_names
-    from delayscope.schemas import DAILY_COLUMNS
-
     rows = attach_route_names(daily, _routes(spark, folder)).select(*DAILY_COLUMNS)
     rows.repartition("event_date").write.partitionBy("event_date").parquet(f"{out}/warehouse")
-    from delayscope.sources.warehouse import read_warehouse
-
     return read_warehouse(spark, f"{out}/warehouse")
 
 
