@@ -43,7 +43,7 @@ def run_nightly(spark: SparkSession, args) -> None:
         warehouse_jobs.backfill(spark, minutes, _routes(spark, args.routes), args.warehouse, args.start, args.end)
     else:
         warehouse_jobs.nightly_build(spark, minutes, _routes(spark, args.routes), args.warehouse, args.start,
-                                     args.end, mode=args.mode)
+                                     args.end, mode=args.mode, broker_since=args.broker_since)
 
 
 def run_ingest(spark: SparkSession, args) -> None:
@@ -89,6 +89,7 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--start", required=name == "backfill")
         s.add_argument("--end", required=name == "backfill")
         s.add_argument("--mode", choices=["replace", "append"], default="replace")
+        s.add_argument("--broker-since", help="read only records the broker received from this UTC instant on")
         s.set_defaults(run=run_nightly)
     s = sub.add_parser("ingest", help="feed snapshots to JSON event messages")
     s.add_argument("--snapshots", required=True)

@@ -99,17 +99,27 @@ def write_daily(spark: SparkSession, rows: DataFrame, location: str, start: str
 
 def nightly_build(spark: SparkSession, minute_records: DataFrame, routes: DataFrame | None,
                   location: str, start: str | dt.date | None = None, end: str | dt.date | None = None,
-                  mode: str = "replace") -> DataFrame:
+                  mode: str = "replace", broker_since: str | dt.datetime | None = None) -> DataFrame:
     """Minute-delay records to daily route means with names, written to the warehouse.
 
-    Scans the whole topic (the payload carries the dates), keeps records whose
-    UTC window date is in ``[start, end)`` (default yesterday to today),
-    joins route names when a routes table is given, averages per route-day and
-    writes partitions by date.  Returns the written dates read back.
+    Scans the whole topic (the payload carries the dates, and windows can be
+    sent days late), keeps records whose UTC window date is in
+    ``[start, end)`` (default yesterday to today), joins route names when a
+    routes table is given, averages per route-day and writes partitions by
+    date.  Returns the written dates read back.
+
+    ``broker_since`` bounds the scan to records the broker received at or
+    after that instant; the bound reaches the Parquet scan as a pushed filter
+    (with Kafka, pass ``startingTimestamp`` to the reader instead).  Choose it
+    at least as far back as the latest a window may still arrive; records
+    older than the bound are not read.
     """
     use_utc(spark)
     if start is None or end is None:
         start, end = default_day_range()
+    if broker_since is not None:
+        since = dt.datetime.fromisoformat(broker_since) if isinstance(broker_since, str) else broker_since
+        minute_records = minute_records.where(F.col("msg_timestamp") >= F.lit(since))
     rows = daily_enriched(parse_minute_topic(minute_records), routes, start, end)
     write_daily(spark, rows, location, start, end, mode)
     d = F.col("event_date")

@@ -30,3 +30,17 @@ def test_only_decoding_runs_in_python(spark):
                                   "snapshot_id long, feed_kind string, source_path string, fetched_at long, content binary")
     p = plan(feed.trip_update_events(feed.decode_snapshots(snaps)))
     assert p.count("MapInArrow") == 1 and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_broker_time_bound_reaches_the_scan(spark, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from delayscope.operators.messages import parse_minute_topic
+    from delayscope.sources.landed import read_topic_path
+
+    spark.createDataFrame([(0, 0, dt.datetime(2024, 1, 1), "{}")],
+                          "kafka_partition int, msg_offset long, msg_timestamp timestamp, value string"
+                          ).write.parquet(tmp_folder + "/topic")
+    records = read_topic_path(spark, tmp_folder + "/topic").where(F.col("msg_timestamp") >= F.lit(dt.datetime(2024, 1, 1)))
+    p = plan(parse_minute_topic(records))
+    assert "PushedFilters: [IsNotNull(msg_timestamp), GreaterThanOrEqual(msg_timestamp" in p

@@ -152,3 +152,12 @@ def test_kafka_paths_reach_the_kafka_source(spark):
         assert "kafka" in str(exc).lower()
     else:
         pytest.skip("Kafka connector present; nothing to check without a broker")
+
+
+def test_broker_since_skips_older_records(spark, tmp_folder):
+    recs = minute_records(spark, RECS)  # every record has broker time 2024-01-01
+    kept = warehouse_jobs.nightly_build(spark, recs, None, f"{tmp_folder}/a", "2024-01-01", "2024-01-02",
+                                        broker_since="2024-01-01T00:00:00")
+    skipped = warehouse_jobs.nightly_build(spark, recs, None, f"{tmp_folder}/b", "2024-01-01", "2024-01-02",
+                                           broker_since="2024-01-01T00:00:01")
+    assert kept.count() == 2 and skipped.count() == 0
