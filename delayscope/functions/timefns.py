@@ -45,8 +45,12 @@ def utc_hour(ts: Column) -> Column:
 
 
 def parse_utc_text(text: Column) -> Column:
-    """A UTC instant from window-bound text; any other shape gives NULL."""
-    normalized = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
+    """A UTC instant from window-bound text; any other shape gives NULL.
+
+    Fractions finer than a microsecond are truncated to microseconds.
+    """
+    trimmed = F.regexp_replace(F.regexp_replace(text, "Z$", ""), r"(\.\d{6})\d+$", "$1")
+    normalized = F.concat(trimmed, F.lit("Z"))
     return F.when(text.rlike(UTC_TEXT_PATTERN), F.try_to_timestamp(normalized))
 
 

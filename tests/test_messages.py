@@ -61,7 +61,7 @@ def test_quarantine_reasons(spark):
 
 def test_minute_topic_timestamps(spark):
     texts = ["2024-01-01 00:01:00Z", "2024-01-01T00:01:00.000Z", "2024-01-01 00:01:00", "not-a-time",
-             "2024-01-01", "2024-01-01 23:59:00"]
+             "2024-01-01", "2024-01-01 23:59:00", "2024-01-01T00:01:00.123456789Z", "2024-02-30 00:00:00"]
     payloads = [f'{{"window_start":"{t}","route_id":"A","avg_delay_seconds":1}}' for t in texts]
     payloads.append('{"window_start":"2024-01-01 00:01:00","route_id":"A","avg_delay_seconds":"3"}')
     parsed = {r.msg_offset: r for r in messages.parse_minute_topic(records(spark, payloads)).collect()}
@@ -69,7 +69,9 @@ def test_minute_topic_timestamps(spark):
     assert [parsed[i].window_start_ts for i in range(3)] == [same] * 3
     assert parsed[3].window_start_ts is None and parsed[4].window_start_ts is None
     assert parsed[5].event_date == dt.date(2024, 1, 1)
-    assert parsed[6].avg_delay_seconds is None and parsed[0].avg_delay_seconds == 1.0
+    assert parsed[6].window_start_ts == dt.datetime(2024, 1, 1, 0, 1, 0, 123456)
+    assert parsed[7].window_start_ts is None
+    assert parsed[8].avg_delay_seconds is None and parsed[0].avg_delay_seconds == 1.0
 
 
 def test_dates_ignore_session_zone(spark):
