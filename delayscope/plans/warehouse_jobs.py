@@ -29,6 +29,16 @@ WAREHOUSE_DDL = (
 )
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _identifier(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def register_warehouse(spark: SparkSession, location: str, database: str = "transit",
                        table: str = "route_delay_daily", properties: dict[str, str] | None = None) -> str:
     """Register the folder as an external partitioned table and recover its partitions.
@@ -37,14 +47,15 @@ def register_warehouse(spark: SparkSession, location: str, database: str = "tran
     partition recovery picks up folders written outside the catalog.
     Returns the qualified table name.
     """
-    name = f"{database}.{table}"
+    name = f"{_identifier(database)}.{_identifier(table)}"
     props = ""
     if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        props = " TBLPROPERTIES (" + ", ".join(
+            f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({WAREHOUSE_DDL}) USING parquet "
-        f"PARTITIONED BY (event_date) LOCATION '{location}'{props}"
+        f"PARTITIONED BY (event_date) LOCATION {_sql_string(location)}{props}"
     )
     spark.catalog.recoverPartitions(name)
     return name

@@ -161,3 +161,11 @@ def test_broker_since_skips_older_records(spark, tmp_folder):
     skipped = warehouse_jobs.nightly_build(spark, recs, None, f"{tmp_folder}/b", "2024-01-01", "2024-01-02",
                                            broker_since="2024-01-01T00:00:01")
     assert kept.count() == 2 and skipped.count() == 0
+
+
+def test_registration_quotes_paths_and_properties(spark, tmp_folder):
+    wh = f"{tmp_folder}/it's here"
+    spark.createDataFrame([("A", 1.0, D(2024, 1, 1))], "route_id string, avg_delay_seconds double, event_date date"
+                          ).write.partitionBy("event_date").parquet(wh)
+    name = warehouse_jobs.register_warehouse(spark, wh, "transit_quotes", "daily", {"team": "o'neil", "compression": "snappy"})
+    assert spark.table(name).count() == 1
