@@ -38,6 +38,14 @@ def test_replace_is_idempotent_and_append_duplicates(spark, tmp_folder):
     assert read_warehouse(spark, f"{tmp_folder}/app").count() == 4
 
 
+def partition_files(location, date):
+    import os
+
+    folder = os.path.join(location, f"event_date={date}")
+    return sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder)
+                  if f.endswith(".parquet"))
+
+
 def test_backfill_clears_empty_dates_and_keeps_others(spark, tmp_folder):
     wh = f"{tmp_folder}/wh"
     old = spark.createDataFrame(
@@ -45,7 +53,9 @@ def test_backfill_clears_empty_dates_and_keeps_others(spark, tmp_folder):
          ("Z", None, None, 3.0, D(2024, 1, 3))],
         "route_id string, route_short_name string, route_long_name string, avg_delay_seconds double, event_date date")
     old.write.partitionBy("event_date").parquet(wh)
+    untouched = partition_files(wh, "2023-12-31")
     table = warehouse_jobs.backfill(spark, minute_records(spark, RECS), None, wh, "2024-01-01", "2024-01-04")
+    assert partition_files(wh, "2023-12-31") == untouched
     got = sorted((str(r.event_date), r.route_id, r.avg_delay_seconds) for r in table.collect())
     assert got == [("2023-12-31", "Z", 1.0), ("2024-01-01", "A", 60.0), ("2024-01-01", "B", 5.0),
                    ("2024-01-02", "A", 7.0)]
@@ -57,8 +67,10 @@ def test_repair_rewrites_only_duplicated_rows(spark, tmp_folder):
                                                            ("B", None, None, 3.0, D(2024, 1, 2))]
     spark.createDataFrame(rows, "route_id string, route_short_name string, route_long_name string, "
                                 "avg_delay_seconds double, event_date date").write.partitionBy("event_date").parquet(wh)
+    clean, dirty = partition_files(wh, "2024-01-02"), partition_files(wh, "2024-01-01")
     got = sorted((r.route_id, r.avg_delay_seconds) for r in warehouse_jobs.repair_duplicates(spark, wh).collect())
     assert got == [("A", 1.0), ("A", 2.0), ("B", 3.0)]
+    assert partition_files(wh, "2024-01-02") == clean and partition_files(wh, "2024-01-01") != dirty
 
 
 def test_registration_is_idempotent(spark, tmp_folder):
