@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_date
 
-# Relative standard deviation asked of the HyperLogLog++ sketch; 1% keeps
-# every row well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count.  At 14 the relative standard
+# error of a large group is about 0.8%, so a 5% bound is about six standard
+# errors; small groups stay in the sketch's sparse mode, which is exact.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch: errors are at most 1/accuracy of the
 # group size.
 QUANTILE_ACCURACY = 10000
@@ -29,16 +30,21 @@ def route_day_event_counts(trip_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_trips(trip_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct trips per (UTC date, route) with a HyperLogLog++ sketch.
+def approx_daily_active_trips(trip_events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Approximate distinct trips per (UTC date, route) with an HLL sketch.
 
+    Uses Spark's DataSketches HLL rather than HyperLogLog++: HyperLogLog++
+    allocates its full register array for every group and misestimates tiny
+    groups by whole units (one off in seven is 14%), while this sketch keeps
+    small groups in an exact sparse form and grows only for large ones.
     Sketches merge map-side, so a hot route never gathers its trip ids in
     one task.
     """
+    sketch = F.hll_sketch_agg("trip_id", lg_k)
     return (
         trip_events.where(F.col("trip_id").isNotNull())
         .groupBy(utc_date(F.col("event_time")).alias("event_date"), "route_id")
-        .agg(F.approx_count_distinct("trip_id", rsd).alias("active_trips"))
+        .agg(F.hll_sketch_estimate(sketch).alias("active_trips"))
     )
 
 
