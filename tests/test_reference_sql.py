@@ -1,5 +1,7 @@
 """Every analysis with reference SQL returns the same rows as that SQL on the landed tables."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -10,7 +12,8 @@ from tests.conftest import data_dir
 
 TABLES = ["update_messages", "delay_messages", "routes", "stops", "route_delay_daily", "feed_snapshots"]
 SQL = reference_sql()
-FOLDERS = ["sf0.01", "odd"]
+# Scale folders to compare on; REFERENCE_SQL_FOLDERS (comma-separated) overrides.
+FOLDERS = [f for f in os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.01,odd").split(",") if f]
 
 
 def run_sql(folder, sql):
