@@ -158,3 +158,24 @@ def route_weekday_profile(daily: DataFrame) -> DataFrame:
         daily.groupBy("route_id", iso_weekday.alias("iso_weekday"))
         .agg(F.count(F.lit(1)).alias("days"), F.avg("avg_delay_seconds").alias("avg_delay_seconds"))
     )
+
+
+def route_delay_trend(daily: DataFrame, as_of: str | dt.date, days: int = 30) -> DataFrame:
+    """Per route over the look-back: least-squares slope of daily mean delay per day.
+
+    ``slope_seconds_per_day`` > 0 means the route is getting later; ``r2`` says
+    how well a straight line fits.  Routes need two distinct days for a slope.
+    """
+    start = as_date(as_of) - dt.timedelta(days=days)
+    x = F.datediff(F.col("event_date"), F.lit(start)).cast("double")
+    y = F.col("avg_delay_seconds")
+    return (
+        _since(daily, as_of, days)
+        .where(y.isNotNull())
+        .groupBy("route_id")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.regr_slope(y, x).alias("slope_seconds_per_day"),
+            F.regr_r2(y, x).alias("r2"),
+        )
+    )

@@ -407,3 +407,8 @@ def route_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stop_route_delay_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per (stop, route) pair with at least 20 events."""
     return places.stop_route_delay_matrix(messages.valid_delay_events(_updates(spark, folder)))
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, slope of daily mean delay over the last 30 days (seconds per day) and its fit."""
+    return reports.route_delay_trend(_daily(spark, folder), AS_OF, days=30)
