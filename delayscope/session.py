@@ -43,10 +43,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "delayscope", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and Arrow on."""
+                  shuffle_partitions: int | None = None, ui: bool = False) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE and Arrow on.
+
+    The web UI stays off unless ``ui`` is set; batch jobs are observed
+    through their event logs instead.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "true" if ui else "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
