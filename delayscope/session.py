@@ -26,7 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster names it; only when it is unset (a local session, as in tests)
     is a local folder created and registered as the checkpoint directory.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint directory
+        return spark.conf.get("spark.checkpoint.dir").rstrip("/")
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():

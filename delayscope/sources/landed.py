@@ -23,8 +23,12 @@ def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
     deterministic on retry and already satisfies the later deduplication by
     that key, so the deduplication adds no second shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores, *keys)
     return df
 
