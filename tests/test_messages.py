@@ -87,3 +87,12 @@ def test_dates_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.d == dt.date(2023, 12, 31) and row.h == 23
+
+
+def test_default_build_day_is_yesterday_utc():
+    from delayscope.functions.timefns import default_day_range, look_back_start
+
+    assert default_day_range(dt.date(2025, 3, 2)) == (dt.date(2025, 3, 1), dt.date(2025, 3, 2))
+    start, end = default_day_range()
+    assert (end - start).days == 1 and end == dt.datetime.now(dt.timezone.utc).date()
+    assert look_back_start("2025-03-02", 7) == dt.date(2025, 2, 23)
