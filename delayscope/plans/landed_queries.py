@@ -341,8 +341,10 @@ def flatten_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Undecodable snapshots with their error, written to a quarantine folder."""
+    use_utc(spark)
     out = run_folder(spark, "snapshot-quarantine")
-    feed.undecodable_snapshots(_decoded(spark, folder)).write.parquet(out)
+    checked = feed.check_snapshots(landed.read_snapshots(spark, folder))
+    feed.undecodable_snapshots(checked).write.parquet(out)
     return spark.read.parquet(out)
 
 
