@@ -11,6 +11,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -380,17 +381,24 @@ def ingest_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_daily_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots to events to minute means to named daily means, written to a warehouse."""
+    """Snapshots to events to minute means to named daily means, written to a warehouse.
+
+    The decoded snapshots feed two writes (quarantine and warehouse), so they
+    are persisted for the run and decoded once.
+    """
     use_utc(spark)
     out = run_folder(spark, "feed-to-daily")
-    decoded = feed.decode_snapshots(landed.read_snapshots(spark, folder))
-    feed.undecodable_snapshots(decoded).write.parquet(f"{out}/quarantine")
-    events = feed.trip_update_events(decoded).where(
-        F.col("route_id").isNotNull() & F.col("delay_seconds").isNotNull()
-    ).select("route_id", "delay_seconds", F.timestamp_seconds("timestamp").alias("event_time"))
-    daily = delays.daily_from_minutes(delays.minute_route_delays(events))
-    rows = attach_route_names(daily, _routes(spark, folder)).select(*DAILY_COLUMNS)
-    rows.repartition("event_date").write.partitionBy("event_date").parquet(f"{out}/warehouse")
+    decoded = feed.decode_snapshots(landed.read_snapshots(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed.undecodable_snapshots(decoded).write.parquet(f"{out}/quarantine")
+        events = feed.trip_update_events(decoded).where(
+            F.col("route_id").isNotNull() & F.col("delay_seconds").isNotNull()
+        ).select("route_id", "delay_seconds", F.timestamp_seconds("timestamp").alias("event_time"))
+        daily = delays.daily_from_minutes(delays.minute_route_delays(events))
+        rows = attach_route_names(daily, _routes(spark, folder)).select(*DAILY_COLUMNS)
+        rows.repartition("event_date").write.partitionBy("event_date").parquet(f"{out}/warehouse")
+    finally:
+        decoded.unpersist()
     return read_warehouse(spark, f"{out}/warehouse")
 
 
