@@ -11,9 +11,10 @@ from delayscope.functions.timefns import utc_date
 # error of a large group is about 0.8%, so a 5% bound is about six standard
 # errors; small groups stay in the sketch's sparse mode, which is exact.
 HLL_LG_K = 14
-# Rank accuracy of the quantile sketch: errors are at most 1/accuracy of the
-# group size.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketch: rank errors are at most 1/accuracy of
+# the group size.  1000 keeps a tenfold margin under a 1% rank tolerance while
+# keeping the per-group summaries small when there are many route-days.
+QUANTILE_ACCURACY = 1000
 
 
 def route_day_event_counts(trip_events: DataFrame) -> DataFrame:
