@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delayscope.llm.staging import settled
+
 
 def _reattach(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Connect the neighbours of every node to the smallest node among them and the node itself.
@@ -27,13 +29,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node that has an edge.
 
     Alternates the large-star and small-star steps until the edges are stars,
-    which takes about log n rounds.  Each round is cut off by a checkpoint, so
+    which takes about log n rounds.  Each round is written, so
     a lost executor repeats one round at most.  Nulls and loops are ignored.
     """
-    pairs = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct().checkpoint()
+    pairs = settled(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct(), "edges")
     mark = None
     while True:
-        pairs = _reattach(_reattach(pairs, larger_only=True), larger_only=False).checkpoint()
+        pairs = settled(_reattach(_reattach(pairs, larger_only=True), larger_only=False), "edges")
         # A sum of hashes tells two edge sets apart without comparing them row by row.
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == mark:

@@ -4,8 +4,8 @@ The documents by n-grams incidence matrix is multiplied with its transpose, but
 only where the product can reach the threshold:
 
 1. Equal sets collapse to one class.
-2. A first block of columns (each set's lowest hashes, a little over twice as
-   many as a partner may lack) shows which rows have enough n-grams in common
+2. A first block of columns (each set's lowest hashes, a quarter more than a
+   partner may lack) shows which rows have enough n-grams in common
    with any other row.  Most documents end here.
 3. The remaining rows are read whole.  N-grams that no other row has count
    against a row's allowance, and its rarest shared n-grams, as many as the
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from delayscope.llm.components import connected_components
 from delayscope.llm.shingles import chunks, long_lists, set_digest, shingle_sets
-from delayscope.session import shared_folder
+from delayscope.llm.staging import settled
 
 
 def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
@@ -41,7 +41,8 @@ def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
             for texts in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
                 sets = shingle_sets(texts, width)
                 sizes = [len(s) for s in sets]
-                kept = sets if whole else [s[: 2 * (len(s) * (100 - percent) // 100) + 1] for s in sets]
+                lack = [n * (100 - percent) // 100 for n in sizes]
+                kept = sets if whole else [s[: m + m // 4 + 1] for s, m in zip(sets, lack)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(sizes, pa.int32()),
                      pa.array([set_digest(s) for s in sets], pa.int64()), long_lists(kept)],
@@ -52,13 +53,12 @@ def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows of (id, grams) with those of their n-grams that another class has, rarest first."""
+    """``id`` and ``gram`` for each n-gram that another class has too, and in how many ``rows`` it is."""
     entries = rows.select("id", "digest", F.explode("grams").alias("gram"))
     common = (entries.groupBy("gram")
               .agg(F.min("digest").alias("one"), F.max("digest").alias("other"), F.count("*").alias("rows"))
               .where("one < other").select("gram", "rows"))
-    return (entries.join(common, "gram").groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("shared")))
+    return entries.select("id", "gram").join(common, "gram")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -81,36 +81,34 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
     come back repeated; a null id gives a null component.  Other columns of the
     input are not read.
     """
-    spark = docs.sparkSession
-    shared_folder(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    needed = lambda n: f"(({n}) * {percent} + 99) div 100"
-    need = lambda n: F.expr(needed(n))
-    first = _sets(docs, width, percent, whole=False).checkpoint()
+    need = F.expr(f"(size * {percent} + 99) div 100")
+    first = settled(_sets(docs, width, percent, whole=False), "first-block")
 
-    # Both rows of a linked pair have this many n-grams of the first block in common with each other.
-    least = need("size") - need(needed("size")) + 1
-    likely = (_shared(first.where("size > 0 and id is not null")).select("id", F.size("shared").alias("met"))
+    # Linked rows share more of the first block than the smallest possible partner's quarter.
+    least = F.floor(F.floor(need * (100 - percent) / 100) / 4) + 1
+    likely = settled(_shared(first.where("size > 0 and id is not null")).groupBy("id").agg(F.count("*").alias("met"))
               .join(first.select("id", "size", "digest"), "id").where(F.col("met") >= least)
-              .groupBy("digest").agg(F.min("id").alias("id")).select("id").checkpoint())
+              .groupBy("digest").agg(F.min("id").alias("id")).select("id"), "likely")
 
-    rows = _sets(docs.join(likely, "id").dropDuplicates(["id"]), width, percent, whole=True).checkpoint()
-    keyed = (_shared(rows).join(rows.select("id", "size"), "id")
-             .withColumn("met", F.size("shared")).withColumn("spare", F.col("met") - need("size"))
+    rows = settled(_sets(docs.join(likely, "id").dropDuplicates(["id"]), width, percent, whole=True), "sets")
+    keyed = settled(_shared(rows).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("shared"))
+             .join(rows.select("id", "size"), "id")
+             .withColumn("met", F.size("shared")).withColumn("spare", F.col("met") - need)
              .where("spare >= 0")
-             .select("id", "size", "met", F.expr("slice(shared, 1, int(spare) + 1).gram").alias("keys")).checkpoint())
+             .select("id", "size", "met", F.expr("slice(shared, 1, int(spare) + 1).gram").alias("keys")), "keys")
     postings = keyed.select("id", "size", "met", F.explode("keys").alias("key"))
 
     # One comparison for each row: with the row of its keys that has the least of its own.
     hubs = postings.groupBy("key").agg(F.min(F.struct(F.expr("(size - met) / size").alias("own"), "id")).alias("hub"))
     near = (postings.join(hubs, "key").groupBy("id").agg(F.min("hub").alias("hub"))
             .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).where("a > b").distinct())
-    stars = _verified(near, rows, percent).checkpoint()
+    stars = settled(_verified(near, rows, percent), "stars")
     parts = connected_components(stars, "a", "b")
 
-    placed = (keyed.join(parts.withColumnRenamed("node", "id"), "id", "left")
+    placed = settled(keyed.join(parts.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id"))
-              .select("id", "size", "met", "component", F.explode("keys").alias("key"))).checkpoint()
+              .select("id", "size", "met", "component", F.explode("keys").alias("key")), "postings")
     mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"))
     open_keys = placed.join(mixed.where("one < other").select("key"), "key")
     right = open_keys.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "met", "component")))
