@@ -4,7 +4,7 @@ The documents by n-grams incidence matrix is multiplied with its transpose, but
 only where the product can reach the threshold:
 
 1. Equal sets collapse to one class.
-2. A first block of columns (each set's lowest hashes, a quarter more than a
+2. A first block of columns (each set's lowest hashes, twice as many as a
    partner may lack) shows which rows have enough n-grams in common
    with any other row.  Most documents end here.
 3. The remaining rows are read whole.  N-grams that no other row has count
@@ -42,7 +42,7 @@ def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
                 sets = shingle_sets(texts, width)
                 sizes = [len(s) for s in sets]
                 lack = [n * (100 - percent) // 100 for n in sizes]
-                kept = sets if whole else [s[: m + m // 4 + 1] for s, m in zip(sets, lack)]
+                kept = sets if whole else [s[: 2 * m + 1] for s, m in zip(sets, lack)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(sizes, pa.int32()),
                      pa.array([set_digest(s) for s in sets], pa.int64()), long_lists(kept)],
@@ -85,34 +85,39 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
     need = F.expr(f"(size * {percent} + 99) div 100")
     first = settled(_sets(docs, width, percent, whole=False), "first-block")
 
-    # Linked rows share more of the first block than the smallest possible partner's quarter.
-    least = F.floor(F.floor(need * (100 - percent) / 100) / 4) + 1
+    # Linked rows share more of the first block than their smallest possible partner may lack.
+    least = F.floor(need * (100 - percent) / 100) + 1
     likely = settled(_shared(first.where("size > 0 and id is not null")).groupBy("id").agg(F.count("*").alias("met"))
               .join(first.select("id", "size", "digest"), "id").where(F.col("met") >= least)
               .groupBy("digest").agg(F.min("id").alias("id")).select("id"), "likely")
 
     rows = settled(_sets(docs.join(likely, "id").dropDuplicates(["id"]), width, percent, whole=True), "sets")
-    keyed = settled(_shared(rows).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("shared"))
-             .join(rows.select("id", "size"), "id")
-             .withColumn("met", F.size("shared")).withColumn("spare", F.col("met") - need)
-             .where("spare >= 0")
-             .select("id", "size", "met", F.expr("slice(shared, 1, int(spare) + 1).gram").alias("keys")), "keys")
-    postings = keyed.select("id", "size", "met", F.explode("keys").alias("key"))
-
-    # One comparison for each row: with the row of its keys that has the least of its own.
-    hubs = postings.groupBy("key").agg(F.min(F.struct(F.expr("(size - met) / size").alias("own"), "id")).alias("hub"))
+    # In the order of rarity, a row's own n-grams come first; a partner must appear before the allowance is used up.
+    keyed = settled(_shared(rows).groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("rows", "gram"))).alias("shared"), F.sum("rows").alias("weight"))
+        .join(rows.select("id", "size"), "id")
+        .withColumn("own", F.col("size") - F.size("shared")).withColumn("spare", F.size("shared") - need)
+        .where("spare >= 0")
+        .select("id", "size", "own", (F.col("weight") / F.col("size")).alias("weight"),
+                F.expr("slice(shared, 1, int(spare) + 1).gram").alias("keys")), "keys")
+
+    # One comparison for each row: with the most typical row that it shares a key with.
+    postings = keyed.select("id", "weight", F.explode("keys").alias("key"))
+    hubs = postings.groupBy("key").agg(F.min(F.struct((-F.col("weight")).alias("order"), "id")).alias("hub"))
     near = (postings.join(hubs, "key").groupBy("id").agg(F.min("hub").alias("hub"))
             .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).where("a > b").distinct())
     stars = settled(_verified(near, rows, percent), "stars")
     parts = connected_components(stars, "a", "b")
 
+    # Pairs across components, where they first meet: what is left of both rows bounds their overlap.
     placed = settled(keyed.join(parts.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id"))
-              .select("id", "size", "met", "component", F.explode("keys").alias("key")), "postings")
+                     .select("id", "size", "own", F.coalesce("component", "id").alias("component"), F.posexplode("keys"))
+                     .select("id", "size", "component", (F.col("size") - F.col("own") - F.col("pos")).alias("left"),
+                             F.col("col").alias("key")), "postings")
     mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"))
     open_keys = placed.join(mixed.where("one < other").select("key"), "key")
-    right = open_keys.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "met", "component")))
-    most = F.least("met", "met_b")
+    right = open_keys.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "component", "left")))
+    most = F.least("left", "left_b")
     rest = (open_keys.join(right, "key")
             .where((F.col("id") > F.col("id_b")) & (F.col("component") != F.col("component_b"))
                    & (most * 100 >= (F.col("size") + F.col("size_b") - most) * percent))
