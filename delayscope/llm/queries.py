@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from delayscope.llm.histogram_shards import shard_by_bytes
+from delayscope.llm.mixture import cycled_weights, mix_sources
 from delayscope.llm.overlap_join import link_near_copies
 
 
@@ -14,3 +17,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return link_near_copies(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    docs = _table(spark, folder, "documents")
+    return mix_sources(docs, cycled_weights(docs, (5, 2, 1)))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in eight shards of equal bytes, with a checksum of the text that got there."""
+    placed = shard_by_bytes(_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
