@@ -16,7 +16,7 @@ from delayscope.llm.staging import settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SLOTS = 1 << 20  # the schedule has at most about this many slots, whatever the size of the corpus
-_BUCKET_ROWS = 50_000
+_BUCKET_ROWS = 5_000
 _GOLDEN = 0.6180339887498949
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.llm.bpe import encode_documents
 from delayscope.llm.histogram_shards import shard_by_bytes
 from delayscope.llm.mixture import cycled_weights, mix_sources
 from delayscope.llm.overlap_join import link_near_copies
+from delayscope.llm.token_files import read_documents, write_token_files
+from delayscope.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +40,35 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as compressed token files and read back, with a checksum of each one's ids."""
+    path = run_folder(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), path,
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(2).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([len(i) // 4 for i in ids], pa.int64()),
+                 pa.array([zlib.crc32(i) for i in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_documents(spark, path).mapInArrow(digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def relational_bpe_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded by byte-level BPE and decoded again, with digests of ids and bytes."""
+    coded = encode_documents(_table(spark, folder, "documents").select("doc_id", "text"),
+                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), decode=True)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [sha256(i.values.to_numpy().astype("<i4").tobytes()).hexdigest() for i in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(i) for i in batch.column(1)], pa.int64()), pa.array(ids),
+                 pa.array([sha256(d.as_buffer()).hexdigest() for d in batch.column(2)])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return coded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
