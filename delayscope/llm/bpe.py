@@ -50,7 +50,7 @@ class RelationalBpe:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         splits = [(self.ranks[t[:k]], self.ranks[t[k:]], r) for t, r in self.ranks.items() for k in range(1, len(t))
                   if t[:k] in self.ranks and t[k:] in self.ranks]
-        self._db = duckdb.connect(config={"threads": 1})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         a, b, rank = (pa.array(c, pa.int32()) for c in zip(*splits))
         self._load("merges", pa.table({"a": a, "b": b, "rank": rank}))
         # Bytes are held as the characters of the same number, since the pieces of a character aren't text.
@@ -58,7 +58,7 @@ class RelationalBpe:
                                            "piece": pa.array([t.decode("latin-1") for t in self.ranks])}))
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._words = Memo(self._encode_words, 1_000_000)
+        self._words = Memo(self._encode_words, 400_000)
         self.encode = PieceCache(self._encode_pieces)
 
     def _load(self, name: str, table: pa.Table) -> None:

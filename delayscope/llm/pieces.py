@@ -15,7 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACES = regex.compile(r" \s")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of their first column have about ``limit`` bytes at most."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False))
@@ -52,7 +52,7 @@ class PieceCache:
     are encoded whole.  ``encode`` maps a list of texts to their ids as bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._known = Memo(encode, limit)
 
     def __call__(self, texts: list[str]) -> list[bytes]:

@@ -11,6 +11,7 @@ A shard is one row of a Parquet table, which Spark writes and reads on any store
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from delayscope.llm.pieces import PieceCache, text_slices
 
 END = 0  # follows each document
-_ROUNDS = 6
+_ROUNDS = 4
 _LEAST = 12  # a rule must save more than it costs
 SHARD = ("part int, part_block int, doc_ids binary, doc_tokens binary, first_symbol int, "
          "rules binary, lengths binary, symbols binary, n_ids long")
@@ -80,6 +81,7 @@ def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_
 
 
 def _tokenizer(spec: Broadcast[str]):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec.value)
