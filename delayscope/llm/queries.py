@@ -15,7 +15,11 @@ from delayscope.llm.bpe import encode_documents
 from delayscope.llm.histogram_shards import shard_by_bytes
 from delayscope.llm.mixture import cycled_weights, mix_sources
 from delayscope.llm.overlap_join import link_near_copies
+from delayscope.llm.polytope_search import nearest_vectors
+from delayscope.llm.quality import fit_quality, judge_quality, quality_limits, score_quality
+from delayscope.llm.staging import settled
 from delayscope.llm.token_files import read_documents, write_token_files
+from delayscope.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from delayscope.session import run_folder
 
 
@@ -72,3 +76,26 @@ def relational_bpe_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return coded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents by a model that learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+                    (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))
+
+
+def quality_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of all documents under a model of those labelled good, and whether their language's limit keeps them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    scored = settled(score_quality(docs, fit_quality(docs, trusted)).select("doc_id", "lang", "perplexity"), "perplexity")
+    return judge_quality(scored, quality_limits(scored, trusted))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors for each one whose id is divisible by 100."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
