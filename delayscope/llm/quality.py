@@ -85,7 +85,7 @@ class ByteModel:
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ByteModel:
     """A model of the texts of ``docs`` whose ids are in ``trusted``; without any, all texts are as likely."""
-    own = docs.select(F.col(id_col).alias("id"), text_col).join(trusted.select(F.col(id_col).alias("id")), "id", "left_semi")
+    own = docs.select(F.col(id_col).alias("id"), text_col).join(trusted.select(F.col(id_col).alias("id")).hint("merge"), "id", "left_semi")
     table = count_triples(own, text_col).toArrow()
     return ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy())
 
