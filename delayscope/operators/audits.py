@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_date
-from delayscope.operators.enrich import broadcast_if_bounded
 from delayscope.operators.messages import RECORD_KEY
 from delayscope.operators.ordered import prior_max, previous_row
 
@@ -88,7 +87,7 @@ def unmatched_route_ids(parsed_minutes: DataFrame, routes: DataFrame) -> DataFra
             F.max("event_date").alias("last_event_date"),
         )
     )
-    known = broadcast_if_bounded(routes.select("route_id").distinct())
+    known = routes.select("route_id").distinct()
     return per_route.join(known, "route_id", "left_anti")
 
 
@@ -114,12 +113,12 @@ def stale_snapshot_audit(snapshots: DataFrame, buckets: int | None = None) -> Da
     # Candidates are few (one per unchanged poll).  Broadcasting them after a
     # bounded count lets each side fetch only the candidates' bytes, so the
     # byte comparison never shuffles the whole snapshot table.
-    pairs = broadcast_if_bounded(candidates)
+    pairs = candidates
     content = snapshots.select("snapshot_id", "content")
     current = content.join(pairs, "snapshot_id")
     previous = content.select(
         F.col("snapshot_id").alias("previous_snapshot_id"), F.col("content").alias("previous_content")
-    ).join(broadcast_if_bounded(candidates.select("previous_snapshot_id").distinct()), "previous_snapshot_id",
+    ).join(candidates.select("previous_snapshot_id").distinct(), "previous_snapshot_id",
            "left_semi")
     confirmed = current.join(previous, "previous_snapshot_id").where(
         F.col("content") == F.col("previous_content"))

@@ -1,34 +1,16 @@
-"""Route-name enrichment and the size-checked broadcast it relies on."""
+"""Route-name enrichment.  Spark's size threshold decides whether the names are broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it is proven to have at most this many
-# rows; beyond it the join falls back to a shuffle join (and AQE may still
-# convert it at run time from measured sizes).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count is within ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def route_names(routes: DataFrame) -> DataFrame:
     """Distinct (route_id, short name, long name) triples; exact repeats count once."""
     return routes.select("route_id", "route_short_name", "route_long_name").distinct()
 
 
-def attach_route_names(rows: DataFrame, routes: DataFrame | None,
-                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach_route_names(rows: DataFrame, routes: DataFrame | None) -> DataFrame:
     """Left-join route names on exact route_id; one row per distinct name pair.
 
     Unmatched or NULL route ids keep NULL names.  Without a routes table the
@@ -38,5 +20,4 @@ def attach_route_names(rows: DataFrame, routes: DataFrame | None,
         return rows.withColumn("route_short_name", F.lit(None).cast("string")).withColumn(
             "route_long_name", F.lit(None).cast("string")
         )
-    names = broadcast_if_bounded(route_names(routes), max_broadcast_rows)
-    return rows.join(names, on="route_id", how="left")
+    return rows.join(route_names(routes), on="route_id", how="left")

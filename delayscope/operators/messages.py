@@ -22,6 +22,8 @@ from delayscope.functions.timefns import epoch_to_event_time, parse_utc_text, ut
 from delayscope.schemas import EVENT_PAYLOAD, MINUTE_DELAY_PAYLOAD
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
+# Single-quoted objects and the text "NaN" for a number are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_trip_topic(records: DataFrame, unit: str = "s", dedupe: bool = True,
@@ -32,7 +34,7 @@ def parse_trip_topic(records: DataFrame, unit: str = "s", dedupe: bool = True,
     ``timestamp`` read in ``unit``, NULL outside 2000-2100).  ``keep`` names
     extra record columns to carry through (for example ``msg_timestamp``).
     """
-    payload = F.from_json(F.col("value"), EVENT_PAYLOAD).alias("p")
+    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, STRICT_JSON).alias("p")
     parsed = records.select(*RECORD_KEY, *keep, payload).select(
         *RECORD_KEY, *keep, *[F.col(f"p.{f.name}").alias(f.name) for f in EVENT_PAYLOAD.fields]
     ).withColumn("event_time", epoch_to_event_time(F.col("timestamp"), unit))
@@ -69,7 +71,7 @@ def quarantine_reasons(records: DataFrame, unit: str = "s") -> DataFrame:
     update whose delay is present but not an integer).  NULL delays and NULL
     routes are not reasons.  ``value`` is kept unchanged.
     """
-    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, {"mode": "PERMISSIVE"})
+    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, STRICT_JSON)
     with_payload = records.select(
         *RECORD_KEY, "msg_timestamp", "value",
         payload.getField("event_type").alias("event_type"),
@@ -104,7 +106,7 @@ def parse_minute_topic(records: DataFrame, dedupe: bool = True) -> DataFrame:
     text has another shape); ``event_date`` is its UTC date, so a window from
     23:59 belongs to the day it starts.  Replayed windows stay separate rows.
     """
-    payload = F.from_json(F.col("value"), MINUTE_DELAY_PAYLOAD).alias("p")
+    payload = F.from_json(F.col("value"), MINUTE_DELAY_PAYLOAD, STRICT_JSON).alias("p")
     parsed = (
         records.select(*RECORD_KEY, payload)
         .select(*RECORD_KEY, *[F.col(f"p.{f.name}").alias(f.name) for f in MINUTE_DELAY_PAYLOAD.fields])

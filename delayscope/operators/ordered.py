@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.operators.enrich import broadcast_if_bounded
 from delayscope.session import shared_folder
 
 
@@ -46,7 +45,7 @@ def prior_max(df: DataFrame, value: str, order: list[str], out: str = "prior_max
     carried = summary.withColumn(
         "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_bucket", "_before")
-    joined = b_local.join(broadcast_if_bounded(carried), "_bucket", "left")
+    joined = b_local.join(F.broadcast(carried), "_bucket", "left")
     return joined.withColumn(out, F.greatest("_local", "_before")).drop("_bucket", "_local", "_before")
 
 
@@ -63,7 +62,7 @@ def previous_row(df: DataFrame, group: list[str], order: list[str], carry: list[
     carried = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket"))
     ).select(*group, "_bucket", "_carry")
-    joined = lagged.join(broadcast_if_bounded(carried), [*group, "_bucket"], "left")
+    joined = lagged.join(F.broadcast(carried), [*group, "_bucket"], "left")
     for c in carry:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(prefix + c))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_hour
-from delayscope.operators.enrich import broadcast_if_bounded
 from delayscope.operators.reports import ranked
 
 CELL_DEGREES = 0.01
@@ -23,7 +22,7 @@ def geo_hour_heatmap(valid_events: DataFrame, stop_coords: DataFrame, cell: floa
     """
     size = F.lit(Decimal(str(cell)))
     joined = valid_events.where(F.col("stop_id").isNotNull()).join(
-        broadcast_if_bounded(stop_coords), "stop_id"
+        stop_coords, "stop_id"
     )
     return joined.groupBy(
         utc_hour(F.col("event_time")).alias("hour_of_day"),

@@ -41,7 +41,7 @@ def approx_daily_active_trips(trip_events: DataFrame, lg_k: int = HLL_LG_K) -> D
     Sketches merge map-side, so a hot route never gathers its trip ids in
     one task.
     """
-    sketch = F.hll_sketch_agg("trip_id", lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("t"), F.col("trip_id")), lg_k)  # a sketch skips empty text
     return (
         trip_events.where(F.col("trip_id").isNotNull())
         .groupBy(utc_date(F.col("event_time")).alias("event_date"), "route_id")

@@ -8,12 +8,12 @@ folder with their error and leave all other events unchanged.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.functions.jsonfns import encode_json
 from delayscope.operators.feed import (
+    check_snapshots,
     decode_snapshots,
     trip_update_events,
     undecodable_snapshots,
@@ -66,15 +66,10 @@ def read_event_messages(spark: SparkSession, folder: str, feed_type: str = "trip
 
 def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, events_sink: str, quarantine_folder: str,
                      feed_type: str = "trip_updates", keep_zero: bool = False, mode: str = "append") -> None:
-    """Decode snapshots once and write both the event messages and the quarantine.
+    """Write the event messages of all snapshots, and those that can't be decoded to the quarantine.
 
-    The decoded snapshots are persisted for the two writes; if an executor is
-    lost its partitions are decoded again from the landed bytes, which gives
-    the same result.
+    Each write reads the landed bytes itself, so no copy of the decoded input is kept.
     """
-    decoded = decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_messages(event_messages(flatten(decoded, feed_type, keep_zero), feed_type), events_sink, mode)
-        undecodable_snapshots(decoded).write.mode(mode).parquet(quarantine_folder)
-    finally:
-        decoded.unpersist()
+    events = flatten(decode_snapshots(snapshots), feed_type, keep_zero)
+    write_messages(event_messages(events, feed_type), events_sink, mode)
+    undecodable_snapshots(check_snapshots(snapshots)).write.mode(mode).parquet(quarantine_folder)

@@ -11,7 +11,6 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,14 +63,23 @@ def parse_update_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _updates(spark, folder)
 
 
+def _valid_events(spark: SparkSession, folder: str, unit: str = "s") -> DataFrame:
+    """Valid delay events, each record once; filtering first keeps the rest out of the shuffle."""
+    return messages.valid_delay_events(_updates(spark, folder, unit=unit, dedupe=False)).dropDuplicates(messages.RECORD_KEY)
+
+
+def _vehicle_events(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.vehicle_events(_updates(spark, folder, dedupe=False)).dropDuplicates(messages.RECORD_KEY)
+
+
 def parse_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle-position events carried on the trip-update topic."""
-    return messages.vehicle_events(_updates(spark, folder))
+    return _vehicle_events(spark, folder)
 
 
 def valid_delay_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events with a delay, a route and an event time."""
-    return messages.valid_delay_events(_updates(spark, folder))
+    return _valid_events(spark, folder)
 
 
 def bad_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +92,12 @@ def bad_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_route_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per route per one-minute event-time window."""
-    return delays.minute_route_delays(messages.valid_delay_events(_updates(spark, folder)))
+    return delays.minute_route_delays(_valid_events(spark, folder))
 
 
 def minute_route_delay_ms_units(spark: SparkSession, folder: str) -> DataFrame:
     """Minute route means with the event timestamp read as epoch milliseconds."""
-    return delays.minute_route_delays(messages.valid_delay_events(_updates(spark, folder, unit="ms")))
+    return delays.minute_route_delays(_valid_events(spark, folder, unit="ms"))
 
 
 def events_daily_route_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,28 +150,28 @@ def approx_daily_active_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_route_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile event delay per route and day."""
-    return stats.approx_route_delay_quantiles(messages.valid_delay_events(_updates(spark, folder)))
+    return stats.approx_route_delay_quantiles(_valid_events(spark, folder))
 
 
 def route_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Events per route in one-minute delay buckets."""
-    return stats.route_delay_histogram(messages.valid_delay_events(_updates(spark, folder)))
+    return stats.route_delay_histogram(_valid_events(spark, folder))
 
 
 def stop_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Ten stops with the highest mean delay among stops with at least 20 events."""
-    return places.stop_delay_ranking(messages.valid_delay_events(_updates(spark, folder)))
+    return places.stop_delay_ranking(_valid_events(spark, folder))
 
 
 def geo_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Mean event delay per hour of day and 0.01-degree cell of the stop."""
     stops = stop_coordinates(landed.read_landed(spark, folder, "stops"))
-    return places.geo_hour_heatmap(messages.valid_delay_events(_updates(spark, folder)), stops)
+    return places.geo_hour_heatmap(_valid_events(spark, folder), stops)
 
 
 def vehicle_geo_hour_density(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle positions and mean speed per hour of day and 0.01-degree cell."""
-    return places.vehicle_geo_hour_density(messages.vehicle_events(_updates(spark, folder)))
+    return places.vehicle_geo_hour_density(_vehicle_events(spark, folder))
 
 
 def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,24 +389,17 @@ def ingest_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_daily_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots to events to minute means to named daily means, written to a warehouse.
-
-    The decoded snapshots feed two writes (quarantine and warehouse), so they
-    are persisted for the run and decoded once.
-    """
+    """Snapshots to events to minute means to named daily means, written to a warehouse."""
     use_utc(spark)
     out = run_folder(spark, "feed-to-daily")
-    decoded = feed.decode_snapshots(landed.read_snapshots(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        feed.undecodable_snapshots(decoded).write.parquet(f"{out}/quarantine")
-        events = feed.trip_update_events(decoded).where(
-            F.col("route_id").isNotNull() & F.col("delay_seconds").isNotNull()
-        ).select("route_id", "delay_seconds", F.timestamp_seconds("timestamp").alias("event_time"))
-        daily = delays.daily_from_minutes(delays.minute_route_delays(events))
-        rows = attach_route_names(daily, _routes(spark, folder)).select(*DAILY_COLUMNS)
-        rows.repartition("event_date").write.partitionBy("event_date").parquet(f"{out}/warehouse")
-    finally:
-        decoded.unpersist()
+    snapshots = landed.read_snapshots(spark, folder)
+    feed.undecodable_snapshots(feed.check_snapshots(snapshots)).write.parquet(f"{out}/quarantine")
+    events = feed.trip_update_events(feed.decode_snapshots(snapshots)).where(
+        F.col("route_id").isNotNull() & F.col("delay_seconds").isNotNull()
+    ).select("route_id", "delay_seconds", F.timestamp_seconds("timestamp").alias("event_time"))
+    daily = delays.daily_from_minutes(delays.minute_route_delays(events))
+    rows = attach_route_names(daily, _routes(spark, folder)).select(*DAILY_COLUMNS)
+    rows.repartition("event_date").write.partitionBy("event_date").parquet(f"{out}/warehouse")
     return read_warehouse(spark, f"{out}/warehouse")
 
 
@@ -416,7 +417,7 @@ def route_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_route_delay_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per (stop, route) pair with at least 20 events."""
-    return places.stop_route_delay_matrix(messages.valid_delay_events(_updates(spark, folder)))
+    return places.stop_route_delay_matrix(_valid_events(spark, folder))
 
 
 def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:

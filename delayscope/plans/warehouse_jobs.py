@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,18 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _plain_path(location: str) -> str:
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def register_warehouse(spark: SparkSession, location: str, database: str = "transit",
                        table: str = "route_delay_daily", properties: dict[str, str] | None = None) -> str:
     """Register the folder as an external partitioned table and recover its partitions.
 
     Idempotent: the database and table are created only if absent, and
-    partition recovery picks up folders written outside the catalog.
+    partition recovery picks up folders written outside the catalog.  A table
+    of that name over another folder is registered anew; its files stay.  A
+    managed table is left alone and raises an error.
     Returns the qualified table name.
     """
     name = f"{_identifier(database)}.{_identifier(table)}"
@@ -53,6 +60,12 @@ def register_warehouse(spark: SparkSession, location: str, database: str = "tran
         props = " TBLPROPERTIES (" + ", ".join(
             f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+    if spark.catalog.tableExists(name):
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if _plain_path(about["Location"]) != _plain_path(location):
+            if about["Type"] != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table at {about['Location']}")
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({WAREHOUSE_DDL}) USING parquet "
         f"PARTITIONED BY (event_date) LOCATION {_sql_string(location)}{props}"
@@ -110,7 +123,7 @@ def write_daily(spark: SparkSession, rows: DataFrame, location: str, start: str
 
 def nightly_build(spark: SparkSession, minute_records: DataFrame, routes: DataFrame | None,
                   location: str, start: str | dt.date | None = None, end: str | dt.date | None = None,
-                  mode: str = "replace", broker_since: str | dt.datetime | None = None) -> DataFrame:
+                  mode: str = "replace") -> DataFrame:
     """Minute-delay records to daily route means with names, written to the warehouse.
 
     Scans the whole topic (the payload carries the dates, and windows can be
@@ -118,19 +131,10 @@ def nightly_build(spark: SparkSession, minute_records: DataFrame, routes: DataFr
     ``[start, end)`` (default yesterday to today), joins route names when a
     routes table is given, averages per route-day and writes partitions by
     date.  Returns the written dates read back.
-
-    ``broker_since`` bounds the scan to records the broker received at or
-    after that instant; the bound reaches the Parquet scan as a pushed filter
-    (with Kafka, pass ``startingTimestamp`` to the reader instead).  Choose it
-    at least as far back as the latest a window may still arrive; records
-    older than the bound are not read.
     """
     use_utc(spark)
     if start is None or end is None:
         start, end = default_day_range()
-    if broker_since is not None:
-        since = dt.datetime.fromisoformat(broker_since) if isinstance(broker_since, str) else broker_since
-        minute_records = minute_records.where(F.col("msg_timestamp") >= F.lit(since))
     rows = daily_enriched(parse_minute_topic(minute_records), routes, start, end)
     write_daily(spark, rows, location, start, end, mode)
     d = F.col("event_date")

@@ -35,6 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="delayscope-checkpoints-")
     sc.setCheckpointDir(local)
     return local

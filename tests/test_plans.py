@@ -3,19 +3,29 @@
 import datetime as dt
 
 from delayscope.operators import delays, feed, messages
+from delayscope.plans import landed_queries
 from delayscope.sources.warehouse import read_warehouse
+from tests.conftest import data_dir
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrichment_broadcasts_checked_routes(spark):
+def test_small_routes_file_is_broadcast(spark, tmp_folder):
     recs = spark.createDataFrame([(0, 0, dt.datetime(2024, 1, 1), '{"window_start":"2024-01-01 00:00:00","route_id":"A","avg_delay_seconds":1}')],
                                  "kafka_partition int, msg_offset long, msg_timestamp timestamp, value string")
-    routes = spark.createDataFrame([("A", "a", "Alpha")], "route_id string, route_short_name string, route_long_name string")
-    p = plan(delays.daily_enriched(messages.parse_minute_topic(recs), routes))
-    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+    spark.createDataFrame([("A", "a", "Alpha")], "route_id string, route_short_name string, route_long_name string"
+                          ).write.parquet(tmp_folder + "/routes")
+    p = plan(delays.daily_enriched(messages.parse_minute_topic(recs), spark.read.parquet(tmp_folder + "/routes")))
+    assert "BroadcastHashJoin" in p
+
+
+def test_filter_runs_before_deduplication_and_raw_text_is_not_shuffled(spark):
+    folder = str(data_dir() / "sf0.001")
+    p = plan(landed_queries.parse_vehicle_messages(spark, folder))
+    below = p[p.index("Exchange"):]
+    assert "vehicle_position" in below and "value#" not in p[p.index("Exchange"):p.index("Exchange") + 200]
 
 
 def test_warehouse_date_filter_prunes_partitions(spark, tmp_folder):

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from delayscope.operators import stats
 from delayscope.plans import landed_queries
 from tests.conftest import data_dir
 
@@ -42,3 +43,9 @@ def test_quantiles_within_rank_bound(spark, folder):
             assert got in values
             lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
             assert min(abs(lo - exact_pos), abs(hi - exact_pos)) <= 0.01 * n or lo <= exact_pos <= hi
+
+
+def test_an_empty_trip_id_counts(spark):
+    events = spark.createDataFrame([("A", "")], "route_id string, trip_id string").selectExpr(
+        "*", "timestamp'2024-01-01 00:00:00' AS event_time")
+    assert stats.approx_daily_active_trips(events).first().active_trips == 1

@@ -166,13 +166,13 @@ def test_kafka_paths_reach_the_kafka_source(spark):
         pytest.skip("Kafka connector present; nothing to check without a broker")
 
 
-def test_broker_since_skips_older_records(spark, tmp_folder):
-    recs = minute_records(spark, RECS)  # every record has broker time 2024-01-01
-    kept = warehouse_jobs.nightly_build(spark, recs, None, f"{tmp_folder}/a", "2024-01-01", "2024-01-02",
-                                        broker_since="2024-01-01T00:00:00")
-    skipped = warehouse_jobs.nightly_build(spark, recs, None, f"{tmp_folder}/b", "2024-01-01", "2024-01-02",
-                                           broker_since="2024-01-01T00:00:01")
-    assert kept.count() == 2 and skipped.count() == 0
+def test_registration_follows_the_folder(spark, tmp_folder):
+    for part, day in (("one", D(2024, 1, 1)), ("two", D(2024, 1, 2))):
+        spark.createDataFrame([(part, 1.0, day)], "route_id string, avg_delay_seconds double, event_date date"
+                              ).write.partitionBy("event_date").parquet(f"{tmp_folder}/{part}")
+        name = warehouse_jobs.register_warehouse(spark, f"{tmp_folder}/{part}", "transit_moved", "daily")
+        assert [(r.route_id, r.event_date) for r in spark.table(name).collect()] == [(part, day)]
+    assert spark.read.parquet(f"{tmp_folder}/one").count() == 1
 
 
 def test_registration_quotes_paths_and_properties(spark, tmp_folder):
