@@ -1,8 +1,8 @@
 """Byte-level BPE as relational queries: DuckDB merges token rows inside each Spark task.
 
-A word is a set of rows (word, position, token).  A recursive query joins
-neighbouring tokens with the merge table and contracts each word's leftmost pair
-of least rank until no word has a pair to merge.  Decoding joins ids with their
+A word is a set of rows (word, position, token), each with its follower's place and
+token.  A recursive query joins neighbouring tokens with the merge table and
+contracts each word's leftmost pair of least rank until no word has a pair to merge.  Decoding joins ids with their
 bytes and concatenates them in order.
 """
 
@@ -23,20 +23,25 @@ from pyspark.sql.types import ArrayType, IntegerType
 from delayscope.llm.pieces import SPLIT_PATTERN, Memo, PieceCache, text_slices
 
 _STEPS = 48  # merges of a word in one query; longer words go on in the next, which bounds the rows kept
+_WORDS = 20_000  # words in one query
 _MERGE = f"""
-WITH RECURSIVE merged(word, pos, token, follower, step) AS (
-    SELECT word, pos, token, follower, 0 FROM tokens
+WITH RECURSIVE merged(word, pos, next, token, follower, step) AS (
+    SELECT word, pos, pos + 1, token, follower, 0 FROM tokens
     UNION ALL
-    SELECT word, pos, CASE WHEN pair = best THEN best >> 32 ELSE token END::INT,
-           CASE WHEN pair = best THEN follower_of_next WHEN pair_of_next = best THEN best >> 32 ELSE follower END::INT,
-           step + 1
-    FROM (SELECT word, pos, token, follower, step, pair, lag(pair) OVER w AS pair_before, lead(pair) OVER w AS pair_of_next,
-                 lead(follower) OVER w AS follower_of_next,
-                 min(pair) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best
-          FROM (SELECT m.*, (rank::BIGINT << 32) + pos AS pair
-                FROM merged m LEFT JOIN merges ON token = a AND follower = b)
-          WINDOW w AS (PARTITION BY word ORDER BY pos))
-    WHERE best IS NOT NULL AND pair_before IS DISTINCT FROM best AND step < {_STEPS}
+    (WITH best AS (
+        SELECT word, min((rank::BIGINT << 32) + pos) AS pair, arg_min(next, (rank::BIGINT << 32) + pos) AS gone
+        FROM merged JOIN merges ON token = a AND follower = b
+        GROUP BY word
+    ), contracted AS (
+        SELECT best.word, (pair >> 32)::INT AS made, (pair & 4294967295)::INT AS place, gone,
+               next AS next_of_gone, follower AS follower_of_gone
+        FROM best JOIN merged ON pos = gone
+    )
+    SELECT word, pos, CASE WHEN pos = place THEN next_of_gone ELSE next END,
+           CASE WHEN pos = place THEN made ELSE token END,
+           CASE WHEN pos = place THEN follower_of_gone WHEN next = place THEN made ELSE follower END, step + 1
+    FROM merged JOIN contracted USING (word)
+    WHERE pos <> gone AND step < {_STEPS})
 )
 SELECT word, pos, token, step FROM merged
 """
@@ -58,8 +63,8 @@ class RelationalBpe:
                                            "piece": pa.array([t.decode("latin-1") for t in self.ranks])}))
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._words = Memo(self._encode_words, 400_000)
-        self.encode = PieceCache(self._encode_pieces)
+        self._words = Memo(self._encode_words, 300_000)
+        self.encode = PieceCache(self._encode_pieces, 300_000)
 
     def _load(self, name: str, table: pa.Table) -> None:
         self._db.register("incoming", table)
@@ -73,15 +78,17 @@ class RelationalBpe:
         return [b"".join([self._words[w] for w in ws]) for ws in split]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        return [ids for k in range(0, len(words), _WORDS) for ids in self._merge(words[k : k + _WORDS])]
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
         out: list[bytes] = [b""] * len(words)
         sizes = np.array([len(w) for w in words], np.int64)
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         token = self._bytes[np.frombuffer(b"".join(words), np.uint8)]
         while len(word):
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            pos = np.arange(len(word)) - np.repeat(starts, np.diff(np.append(starts, len(word))))
+            pos = np.arange(len(word), dtype=np.int32)
             follower = np.where(np.append(np.diff(word), 1) == 0, np.append(token[1:], 0), -1).astype(np.int32)
-            self._load("tokens", pa.table({"word": word, "pos": pos.astype(np.int32), "token": token, "follower": follower}))
+            self._load("tokens", pa.table({"word": word, "pos": pos, "token": token, "follower": follower}))
             got = self._db.execute(_MERGE).fetchnumpy()
             steps = np.zeros(len(words), np.int32)
             np.maximum.at(steps, got["word"], got["step"])
