@@ -11,9 +11,10 @@ A shard is one row of a Parquet table, which Spark writes and reads on any store
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from delayscope.llm.pieces import PieceCache, text_slices
+from delayscope.llm.pieces import Memo, PieceCache, text_slices
 
 END = 0  # follows each document
 _ROUNDS = 4
@@ -30,6 +31,10 @@ SHARD = ("part int, part_block int, doc_ids binary, doc_tokens binary, first_sym
          "rules binary, lengths binary, symbols binary, n_ids long")
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of a sequence and the rules, each a pair of earlier symbols; symbols count up from ``first_symbol``."""
     x, rules = ids.astype(np.int64), []
@@ -41,14 +46,19 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         chosen = ordered[starts[counts >= _LEAST]]
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
+        # Most pairs are ruled out by a hash, so that few are searched for.
+        seen = np.zeros(1 << 20, bool)
+        seen[_slot(chosen)] = True
+        hit = np.flatnonzero(seen[_slot(pairs)])
+        at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
+        found = chosen[at] == pairs[hit]
+        hit, at = hit[found], at[found]
         # Of overlapping pairs, the first, third and so on of each run are replaced.
         run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
         offset = np.arange(len(hit)) - np.repeat(run, np.diff(np.append(run, len(hit))))
-        hit = hit[offset % 2 == 0]
-        used, rule = np.unique(at[hit], return_inverse=True)
-        x[hit] = first_symbol + sum(map(len, rules)) + rule
+        hit, at = hit[offset % 2 == 0], at[offset % 2 == 0]
+        used = np.bincount(at, minlength=len(chosen)) > 0
+        x[hit] = first_symbol + sum(map(len, rules)) + np.cumsum(used)[at] - 1
         x = np.delete(x, hit + 1)
         rules.append(chosen[used])
     pairs = np.concatenate(rules) if rules else np.zeros(0, np.int64)
@@ -80,17 +90,23 @@ def read_ids(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_
     return x[skip : skip + count]
 
 
-def _tokenizer(spec: Broadcast[str]):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
+def _tokenizer(spec: Broadcast[str]) -> tuple[PieceCache, int]:
+    """Encoder of a byte-level tokenizer, and its vocabulary's size.  Special tokens in a text are ordinary text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec.value)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return PieceCache(encode), tokenizer.get_vocab_size()
+    model, split = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+    space = split(" ")[0][0]
+    words = Memo(lambda new: [array("I", [t.id for t in model.tokenize(w)]).tobytes() for w in new], 300_000)
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        # A space and plain letters are one word; all else is split by the tokenizer.
+        parts = [(space + p[1:],) if p[:1] == " " and p.isascii() and p[1:].isalpha() else [w for w, _ in split(p)]
+                 for p in pieces]
+        words.learn(set(chain.from_iterable(parts)))
+        return [words[p[0]] if len(p) == 1 else b"".join([words[w] for w in p]) for p in parts]
+
+    return PieceCache(encode, 300_000), tokenizer.get_vocab_size()
 
 
 _LOADED: dict[int, tuple] = {}
