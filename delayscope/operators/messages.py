@@ -17,13 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.functions.jsonfns import is_json_object
+from delayscope.functions.jsonfns import is_json_object, parse_objects
 from delayscope.functions.timefns import epoch_to_event_time, parse_utc_text, utc_date
 from delayscope.schemas import EVENT_PAYLOAD, MINUTE_DELAY_PAYLOAD
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
-# Single-quoted objects and the text "NaN" for a number are not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_trip_topic(records: DataFrame, unit: str = "s", dedupe: bool = True,
@@ -34,10 +32,8 @@ def parse_trip_topic(records: DataFrame, unit: str = "s", dedupe: bool = True,
     ``timestamp`` read in ``unit``, NULL outside 2000-2100).  ``keep`` names
     extra record columns to carry through (for example ``msg_timestamp``).
     """
-    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, STRICT_JSON).alias("p")
-    parsed = records.select(*RECORD_KEY, *keep, payload).select(
-        *RECORD_KEY, *keep, *[F.col(f"p.{f.name}").alias(f.name) for f in EVENT_PAYLOAD.fields]
-    ).withColumn("event_time", epoch_to_event_time(F.col("timestamp"), unit))
+    parsed = parse_objects(records, EVENT_PAYLOAD, *RECORD_KEY, *keep).withColumn(
+        "event_time", epoch_to_event_time(F.col("timestamp"), unit))
     return parsed.dropDuplicates(RECORD_KEY) if dedupe else parsed
 
 
@@ -71,13 +67,8 @@ def quarantine_reasons(records: DataFrame, unit: str = "s") -> DataFrame:
     update whose delay is present but not an integer).  NULL delays and NULL
     routes are not reasons.  ``value`` is kept unchanged.
     """
-    payload = F.from_json(F.col("value"), EVENT_PAYLOAD, STRICT_JSON)
-    with_payload = records.select(
-        *RECORD_KEY, "msg_timestamp", "value",
-        payload.getField("event_type").alias("event_type"),
-        payload.getField("delay_seconds").alias("delay_seconds"),
-        epoch_to_event_time(payload.getField("timestamp"), unit).alias("event_time"),
-    )
+    with_payload = parse_objects(records, EVENT_PAYLOAD, *RECORD_KEY, "msg_timestamp", "value").withColumn(
+        "event_time", epoch_to_event_time(F.col("timestamp"), unit))
     # The second and third looks at the text (object test, raw delay field)
     # sit inside CASE branches, so they run only for the few rows that need
     # them: a parsed event_type proves the text is an object.
@@ -106,10 +97,8 @@ def parse_minute_topic(records: DataFrame, dedupe: bool = True) -> DataFrame:
     text has another shape); ``event_date`` is its UTC date, so a window from
     23:59 belongs to the day it starts.  Replayed windows stay separate rows.
     """
-    payload = F.from_json(F.col("value"), MINUTE_DELAY_PAYLOAD, STRICT_JSON).alias("p")
     parsed = (
-        records.select(*RECORD_KEY, payload)
-        .select(*RECORD_KEY, *[F.col(f"p.{f.name}").alias(f.name) for f in MINUTE_DELAY_PAYLOAD.fields])
+        parse_objects(records, MINUTE_DELAY_PAYLOAD, *RECORD_KEY)
         .withColumn("window_start_ts", parse_utc_text(F.col("window_start")))
         .withColumn("event_date", utc_date(F.col("window_start_ts")))
     )

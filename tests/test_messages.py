@@ -96,3 +96,28 @@ def test_default_build_day_is_yesterday_utc():
     start, end = default_day_range()
     assert (end - start).days == 1 and end == dt.datetime.now(dt.timezone.utc).date()
     assert look_back_start("2025-03-02", 7) == dt.date(2025, 2, 23)
+
+
+# Made-up records that a lenient JSON reader accepts, each with the reason that sets it aside.
+LENIENT = {
+    '{"event_type":"trip_update","route_id":22,"timestamp":1738540800}': None,
+    '{"event_type":"trip_update","trip_id":true,"route_id":"22","timestamp":1738540800}': None,
+    '{"event_type":7,"route_id":"22","timestamp":1738540800}': "no_event_type",
+    '{"event_type":"trip_update","route_id":"22","timestamp":1738540800} xyz': "not_json_object",
+    '{"event_type":"trip_update","route_id":"22","timestamp":1738540800}{"event_type":"trip_update"}': "not_json_object",
+    '{"event_type":"trip_update","route_id":"22","timestamp":1738540800}]': "not_json_object",
+    '{"event_type":"trip_update","route_id":"22","timestamp":1738540800},{"event_type":"x"}': "not_json_object",
+    "{'event_type':'trip_update','route_id':'22','timestamp':1738540800}": "not_json_object",
+    '{"event_type":"trip_update","route_id":"a} b","x":{"route_id":5},"timestamp":1738540800}': None,
+    '{"event_type":"trip_update","route_id":"22","latitude":"NaN","timestamp":1738540800}': None,
+}
+
+
+def test_wrong_types_and_trailing_text_are_refused(spark):
+    recs = records(spark, list(LENIENT))
+    got = {r.msg_offset: r for r in messages.parse_trip_topic(recs).collect()}
+    assert [got[i].route_id for i in range(10)] == [None, "22", "22", None, None, None, None, None, "a} b", "22"]
+    assert [got[i].timestamp is None for i in range(10)] == [False] * 3 + [True] * 5 + [False] * 2
+    assert got[1].trip_id is None and got[2].event_type is None and got[9].latitude is None
+    reasons = {r.msg_offset: r.reason for r in messages.quarantine_reasons(recs).collect()}
+    assert reasons == {i: reason for i, reason in enumerate(LENIENT.values()) if reason}
