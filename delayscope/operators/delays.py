@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import as_date, utc_date, utc_hour
@@ -126,3 +126,30 @@ def on_time_rate_from_daily(daily: DataFrame, threshold: float = 60.0) -> DataFr
     """Share of route-days per date whose mean is at most ``threshold``; NULL is late."""
     on_time = F.when(F.col("avg_delay_seconds") <= F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
     return daily.groupBy("event_date").agg(F.avg(on_time).alias("on_time_rate")).orderBy("event_date")
+
+
+def delay_spells(parsed_minutes: DataFrame, threshold: float = 60.0, max_gap_minutes: int = 30) -> DataFrame:
+    """Runs of minutes in which a route's mean delay stayed above ``threshold`` seconds.
+
+    An on-time minute, or a gap of more than ``max_gap_minutes`` between two
+    window starts, ends a spell.  Records are averaged per route and minute
+    first, so a route's window holds one narrow row per minute of history.
+    """
+    minutes = (
+        parsed_minutes.where("window_start_ts IS NOT NULL AND route_id IS NOT NULL AND avg_delay_seconds IS NOT NULL")
+        .groupBy("route_id", "window_start_ts").agg(F.avg("avg_delay_seconds").alias("delay"))
+    )
+    order = Window.partitionBy("route_id").orderBy("window_start_ts")
+    start, late = F.col("window_start_ts"), F.col("delay") > threshold
+    goes_on = F.lag(late).over(order) & (
+        start <= F.lag(start).over(order) + F.make_dt_interval(mins=F.lit(max_gap_minutes)))
+    return (
+        minutes.withColumn("opens", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+        .withColumn("spell", F.sum("opens").over(order)).where(late)
+        .groupBy("route_id", "spell")
+        .agg(F.min(start).alias("spell_start"),
+             (F.max(start) + F.expr("INTERVAL 1 MINUTE")).alias("spell_end"),
+             F.count(F.lit(1)).alias("late_minutes"), F.avg("delay").alias("avg_delay_seconds"),
+             F.max("delay").alias("max_delay_seconds"))
+        .drop("spell")
+    )

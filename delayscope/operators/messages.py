@@ -90,15 +90,16 @@ def quarantine_reasons(records: DataFrame, unit: str = "s") -> DataFrame:
     )
 
 
-def parse_minute_topic(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_minute_topic(records: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse minute-delay topic records into typed windows with their UTC date.
 
     ``window_start_ts`` is the start text read as a UTC instant (NULL when the
     text has another shape); ``event_date`` is its UTC date, so a window from
     23:59 belongs to the day it starts.  Replayed windows stay separate rows.
+    ``keep`` names extra record columns to carry through.
     """
     parsed = (
-        parse_objects(records, MINUTE_DELAY_PAYLOAD, *RECORD_KEY)
+        parse_objects(records, MINUTE_DELAY_PAYLOAD, *RECORD_KEY, *keep)
         .withColumn("window_start_ts", parse_utc_text(F.col("window_start")))
         .withColumn("event_date", utc_date(F.col("window_start_ts")))
     )

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.functions.jsonfns import encode_json
-from delayscope.operators import audits, delays, feed, messages, places, reports, stats
+from delayscope.operators import audits, delays, feed, messages, places, reports, schedule, stats
 from delayscope.operators.enrich import attach_route_names
 from delayscope.plans import ingest_jobs, warehouse_jobs
 from delayscope.schemas import DAILY_COLUMNS, TRIP_EVENT_FIELDS
 from delayscope.session import run_folder, use_utc
 from delayscope.sources import landed
 from delayscope.sources.static import load_routes, stop_coordinates, typed_stops
-from delayscope.sources.warehouse import read_warehouse
+from delayscope.sources.warehouse import read_warehouse, union_daily_frames
 from delayscope.streaming.live_delays import minute_delay_messages
 
 # Report date for the landed period (2025-02-03 to 2025-03-02).
@@ -423,3 +423,29 @@ def stop_route_delay_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per route, slope of daily mean delay over the last 30 days (seconds per day) and its fit."""
     return reports.route_delay_trend(_daily(spark, folder), AS_OF, days=30)
+
+
+# --- feed against schedule, and long-running lateness ------------------------
+
+def trip_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and day of the landed period, the share of scheduled trips that the feed reported."""
+    return schedule.trip_delivery_rate(
+        _updates(spark, folder, dedupe=False), landed.read_landed(spark, folder, "trips"),
+        landed.read_landed(spark, folder, "calendar"), BACKFILL_START, BACKFILL_END)
+
+
+def delay_along_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay per route, direction and stop position, to see where delay builds up."""
+    return schedule.delay_along_trip(
+        _updates(spark, folder), landed.read_landed(spark, folder, "trips"),
+        landed.read_landed(spark, folder, "stop_times"))
+
+
+def delay_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells during which a route kept running more than a minute late."""
+    return delays.delay_spells(_minutes(spark, folder))
+
+
+def daily_history_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse table and fresh daily means without names, stacked by column name."""
+    return union_daily_frames(_daily(spark, folder), delays.daily_route_means(_minutes(spark, folder)))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from delayscope.functions.timefns import as_date, default_day_range
 from delayscope.operators.delays import daily_enriched
 from delayscope.operators.messages import parse_minute_topic
-from delayscope.schemas import DAILY_COLUMNS
+from delayscope.schemas import DAILY, DAILY_COLUMNS
 from delayscope.session import shared_folder, use_utc
-from delayscope.sources.warehouse import read_warehouse
+from delayscope.sources.warehouse import read_warehouse, warehouse_files
 
 WAREHOUSE_DDL = (
     "route_id STRING, route_short_name STRING, route_long_name STRING, avg_delay_seconds DOUBLE, "
@@ -169,3 +169,54 @@ def repair_duplicates(spark: SparkSession, location: str) -> DataFrame:
             .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
         )
     return read_warehouse(spark, location)
+
+
+def rebuild_late_dates(spark: SparkSession, minute_records: DataFrame, routes: DataFrame | None, location: str,
+                       since: str | dt.datetime) -> DataFrame:
+    """Rebuild the dates for which minute delays arrived at or after ``since`` (UTC); returns the whole table.
+
+    Each such date is computed from all of its records, also the earlier ones,
+    and replaces its partition.  All other partitions stay as they are.
+    """
+    use_utc(spark)
+    shared_folder(spark)
+    parsed = parse_minute_topic(minute_records, dedupe=False, keep=("msg_timestamp",))
+    late = parsed.where((F.col("msg_timestamp") >= F.lit(since).cast("timestamp")) & F.col("event_date").isNotNull())
+    dates = [r.event_date for r in late.select("event_date").distinct().collect()]
+    if dates:
+        touched = parse_minute_topic(minute_records).where(F.col("event_date").isin(dates))
+        rows = daily_enriched(touched, routes)
+        (
+            rows.repartition("event_date").write.partitionBy("event_date")
+            .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+        )
+    return read_warehouse(spark, location)
+
+
+def compact_warehouse(spark: SparkSession, location: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the files of each date that has several; returns files before and after, and rows, per date.
+
+    A date of at most ``target_bytes`` ends as one file; a larger one is
+    written by several tasks.  Dates with a single file aren't rewritten.
+    """
+    use_utc(spark)
+    shared_folder(spark)
+    before = warehouse_files(spark, location).select("event_date", F.col("files").alias("files_before")).checkpoint()
+    sizes = (
+        spark.read.schema(DAILY).parquet(location)
+        .select("event_date", "_metadata.file_path", "_metadata.file_size").distinct()
+        .groupBy("event_date").agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+        .where("files > 1").select("event_date", F.ceil(F.col("bytes") / target_bytes).alias("parts"))
+    )
+    # A checkpoint, since a write may not read the files that it replaces.
+    rows = read_warehouse(spark, location).join(sizes, "event_date").checkpoint()
+    if not rows.isEmpty():
+        part = F.pmod(F.xxhash64(*DAILY_COLUMNS), F.col("parts"))
+        (
+            rows.withColumn("part", part).repartition("event_date", "part").select(*DAILY_COLUMNS)
+            .write.partitionBy("event_date").mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").parquet(location)
+        )
+    after = warehouse_files(spark, location)
+    return before.join(after, "event_date").select(
+        "event_date", "files_before", F.col("files").alias("files_after"), F.col("rows").alias("row_count"))

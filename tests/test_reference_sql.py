@@ -10,7 +10,8 @@ from delayscope.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
-TABLES = ["update_messages", "delay_messages", "routes", "stops", "route_delay_daily", "feed_snapshots"]
+TABLES = ["update_messages", "delay_messages", "routes", "stops", "route_delay_daily", "feed_snapshots",
+          "trips", "calendar", "stop_times"]
 SQL = reference_sql()
 # Scale folders to compare on; REFERENCE_SQL_FOLDERS (comma-separated) overrides.
 FOLDERS = [f for f in os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.01,odd").split(",") if f]
