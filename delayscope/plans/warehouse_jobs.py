@@ -179,7 +179,6 @@ def rebuild_late_dates(spark: SparkSession, minute_records: DataFrame, routes: D
     and replaces its partition.  All other partitions stay as they are.
     """
     use_utc(spark)
-    shared_folder(spark)
     parsed = parse_minute_topic(minute_records, dedupe=False, keep=("msg_timestamp",))
     late = parsed.where((F.col("msg_timestamp") >= F.lit(since).cast("timestamp")) & F.col("event_date").isNotNull())
     dates = [r.event_date for r in late.select("event_date").distinct().collect()]

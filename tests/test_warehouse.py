@@ -181,3 +181,41 @@ def test_registration_quotes_paths_and_properties(spark, tmp_folder):
                           ).write.partitionBy("event_date").parquet(wh)
     name = warehouse_jobs.register_warehouse(spark, wh, "transit_quotes", "daily", {"team": "o'neil", "compression": "snappy"})
     assert spark.table(name).count() == 1
+
+
+def test_compaction_merges_only_dates_with_several_files(spark, tmp_folder):
+    import datetime as dt
+
+    from delayscope.plans.warehouse_jobs import compact_warehouse
+
+    one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = "route_id string, route_short_name string, route_long_name string, avg_delay_seconds double, event_date date"
+    for rows in ([("A", None, None, 1.0, one), ("A", None, None, 1.0, two)], [("A", None, None, 1.0, two)]):
+        spark.createDataFrame(rows, schema).repartition("event_date").write.partitionBy("event_date").mode(
+            "append").parquet(f"{tmp_folder}/table")
+    got = sorted(map(tuple, compact_warehouse(spark, f"{tmp_folder}/table").collect()))
+    assert got == [(one, 1, 1, 1), (two, 2, 1, 2)]
+    again = sorted(map(tuple, compact_warehouse(spark, f"{tmp_folder}/table").collect()))
+    assert again == [(one, 1, 1, 1), (two, 1, 1, 2)]
+
+
+def test_late_records_rebuild_their_dates_only(spark, tmp_folder):
+    import datetime as dt
+
+    from delayscope.plans.warehouse_jobs import rebuild_late_dates
+
+    # Made-up minute delays: the second one of January 1 arrives a day late.
+    def record(offset, arrived, start, delay):
+        value = f'{{"window_start":"{start}","window_end":"","route_id":"A","avg_delay_seconds":{delay}}}'
+        return 0, offset, arrived, value
+
+    records = spark.createDataFrame(
+        [record(0, dt.datetime(2024, 1, 1), "2024-01-01 00:00:00", 10), record(1, dt.datetime(2024, 1, 2, 12), "2024-01-01 00:01:00", 30),
+         record(2, dt.datetime(2024, 1, 2), "2024-01-02 00:00:00", 99), record(3, dt.datetime(2024, 1, 3), "unreadable", 1)],
+        "kafka_partition int, msg_offset long, msg_timestamp timestamp, value string")
+    spark.createDataFrame([("A", 10.0, dt.date(2024, 1, 1)), ("B", 5.0, dt.date(2024, 1, 2))],
+                          "route_id string, avg_delay_seconds double, event_date date"
+                          ).write.partitionBy("event_date").parquet(f"{tmp_folder}/table")
+    for _ in range(2):
+        table = rebuild_late_dates(spark, records, None, f"{tmp_folder}/table", "2024-01-02 06:00:00")
+        assert sorted((r.route_id, r.avg_delay_seconds, r.event_date.day) for r in table.collect()) == [("A", 20.0, 1), ("B", 5.0, 2)]
