@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from delayscope.llm.pieces import SPLIT_PATTERN, Memo, PieceCache, text_slices
+from delayscope.llm.pieces import SPLIT_PATTERN, Memo, text_slices
 
 _STEPS = 48  # merges of a word in one query; longer words go on in the next, which bounds the rows kept
 _WORDS = 20_000  # words in one query
@@ -64,21 +65,21 @@ class RelationalBpe:
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
         self._words = Memo(self._encode_words, 300_000)
-        self.encode = PieceCache(self._encode_pieces, 300_000)
 
     def _load(self, name: str, table: pa.Table) -> None:
         self._db.register("incoming", table)
         self._db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM incoming")
         self._db.unregister("incoming")
 
-    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        split = [[w.encode() for w in self._split.findall(t)] for t in texts]
-        self._words.learn({w for ws in split for w in ws})
-        return [b"".join([self._words[w] for w in ws]) for ws in split]
+        split = [self._split.findall(t) for t in texts]
+        self._words.learn(set(chain.from_iterable(split)))
+        get = self._words.__getitem__
+        return [b"".join(map(get, words)) for words in split]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        return [ids for k in range(0, len(words), _WORDS) for ids in self._merge(words[k : k + _WORDS])]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [ids for k in range(0, len(words), _WORDS) for ids in self._merge([w.encode() for w in words[k : k + _WORDS]])]
 
     def _merge(self, words: list[bytes]) -> list[bytes]:
         out: list[bytes] = [b""] * len(words)
@@ -146,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1 << 20):
             ids = bpe.encode([t or "" for t in batch.column(0).to_pylist()])
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
