@@ -64,7 +64,7 @@ class RelationalBpe:
                                            "piece": pa.array([t.decode("latin-1") for t in self.ranks])}))
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._words = Memo(self._encode_words, 300_000)
+        self._words = Memo(self._encode_words, 700_000)
 
     def _load(self, name: str, table: pa.Table) -> None:
         self._db.register("incoming", table)
@@ -147,7 +147,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(ranks)
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, 2 << 20):
             ids = bpe.encode([t or "" for t in batch.column(0).to_pylist()])
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
