@@ -28,10 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents no less likely than nearly all trusted ones of their language."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    model = fit_quality(docs, trusted)
-    scored = score_quality(docs.select("doc_id", "lang", "text"), model).drop("text")
-    limits = settled(quality_limits(scored, trusted), "limits")
-    return judge_quality(score_quality(docs, model), limits).where("keep").select(docs.columns)
+    scored = score_quality(docs, fit_quality(docs, trusted))
+    return judge_quality(scored, quality_limits(scored, trusted)).where("keep").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,24 +1,36 @@
 """Keep texts that a language model of trusted text finds likely, by the standard of their language.
 
-The model is an interpolated modified Kneser-Ney model of byte triples.  Triples
-are counted in every partition and summed in shards by triple.  There are at most
-256**3 of them whatever the corpus size, and far fewer in text, so the finished
-table joins the documents' triples inside each task and no triple of a document
-is ever shuffled.
+The model predicts each word from the two before it.  It has the counts of all
+runs of one to three words in trusted text, so it grows with that text; a word
+that is new to it is spelled by an interpolated modified Kneser-Ney model of byte
+triples.  Runs are dealt by hash into parts, which no task needs all of.  Documents
+are dealt into groups: each group asks every part once for the runs that it has,
+and its probabilities are added up where its texts are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.pieces import text_slices
+from delayscope.llm.staging import settled
 
 _PRIOR = 60  # bytes of average text that each document is taken to start with, so that short ones aren't judged by chance
+_PARTS = 512  # of the runs' hashes, at least
+_PART_BYTES = 64 << 20  # of trusted or judged text whose runs fill one part
+_GROUP_BYTES = 8 << 20  # of text that is judged at once
+_KEY_BITS = 48
+_NEW_WORD = 0.1  # share of words that are spelled
+# Weight, in words, of the shorter run's prediction after one word and after two: likeliest for text that wasn't counted.
+_BACK_OFF = (3000.0, 100.0)
+_IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _triples(text: np.ndarray) -> np.ndarray:
@@ -26,9 +38,9 @@ def _triples(text: np.ndarray) -> np.ndarray:
     return (x[:-2] << 16) | (x[1:-1] << 8) | x[2:]
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
+def _texts(column: pa.Array) -> list[bytes]:
     """Texts as bytes, each with the edges that its first triple needs."""
-    return [b"\n\n" + (t or b"") for t in batch.column(0).cast(pa.binary()).to_pylist()]
+    return [b"\n\n" + (t or b"") for t in column.cast(pa.binary()).to_pylist()]
 
 
 def count_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -36,7 +48,7 @@ def count_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 16 << 20):
-            found, n = np.unique(_triples(np.frombuffer(b"".join(_texts(batch)), np.uint8)), return_counts=True)
+            found, n = np.unique(_triples(np.frombuffer(b"".join(_texts(batch.column(0))), np.uint8)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["triple", "n"])
 
     return (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "triple int, n long")
@@ -74,33 +86,218 @@ class ByteModel:
         self.size = size
         self.mean = float((self.log_p * cube.ravel()).sum() / max(1, cube.sum()))
 
-    def perplexities(self, texts: list[bytes]) -> np.ndarray:
-        x = self.symbol[np.frombuffer(b"".join(texts), np.uint8)]
+    def spelled(self, data: np.ndarray) -> np.ndarray:
+        """Sums of the log probabilities of all bytes before each position, from the third byte on."""
+        x = self.symbol[data]
         p = self.log_p[(x[:-2] * self.size + x[1:-1]) * self.size + x[2:]]
-        sums = np.concatenate(([0.0], np.cumsum(p, dtype=np.float64)))
-        ends = np.cumsum([len(t) for t in texts])
-        starts = ends - [len(t) for t in texts]
-        return np.exp(-(sums[ends - 2] - sums[starts] + _PRIOR * self.mean) / (ends - starts - 2 + _PRIOR))
+        return np.concatenate(([0.0, 0.0, 0.0], np.cumsum(p, dtype=np.float64)))
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ByteModel:
+@dataclass(frozen=True)
+class Words:
+    """Words of texts laid end to end, each with the marks and spaces before it; a text's edge is its first word."""
+
+    data: np.ndarray
+    ends: np.ndarray  # of each word in ``data``
+    first: np.ndarray  # each text's edge among the words
+    runs: np.ndarray  # hashes of the runs of one, two and three words that end with each word
+
+
+def split_words(texts: list[bytes]) -> Words:
+    """Words of ``texts``, which start with their edges."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_ends = np.cumsum([len(t) for t in texts])
+    text_starts = np.concatenate(([0], text_ends[:-1]))
+    inside = _IN_WORD[data]
+    stop = np.zeros(len(data) + 1, bool)
+    stop[1:-1] = inside[:-1] & ~inside[1:]
+    stop[text_ends] = stop[text_starts + 2] = True
+    ends = np.flatnonzero(stop)
+    starts = np.concatenate(([0], ends[:-1]))
+    # A polynomial of each word's bytes, from sums over the bytes before its start and its end.
+    with np.errstate(over="ignore"):
+        powers = _powers(_FACTOR, len(data))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])))
+        word = _mixed((sums[ends] - sums[starts]) * _powers(pow(_FACTOR, -1, 1 << 64), len(data))[starts])
+        first = np.searchsorted(starts, text_starts)
+        before = np.roll(word, 1)
+        before[first] = word[first]
+        pair = _mixed(before * np.uint64(3) + word)
+        before = np.roll(pair, 1)
+        before[first] = pair[first]
+        three = _mixed(before * np.uint64(5) + word)
+    return Words(data, ends, first, np.stack([word, pair, three]) >> np.uint64(64 - _KEY_BITS))
+
+
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, upto: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, from 0 to ``upto``."""
+    if len(_POWERS.get(base, ())) <= upto:
+        factors = np.full(upto + upto // 4 + 1, base, np.uint64)
+        factors[0] = 1
+        _POWERS[base] = np.cumprod(factors)
+    return _POWERS[base][: upto + 1]
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
+
+
+def _packed(x: np.ndarray) -> bytes:
+    """Whole numbers as bytes of equal rank side by side, compressed."""
+    return len(x).to_bytes(4, "little") + pa.compress(x.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    planes = np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The part and place of each stretch of sorted keys that belongs to one part."""
+    width = -(-(1 << _KEY_BITS) // parts)
+    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width)).tolist()
+    return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    spelling: ByteModel
+    runs: DataFrame  # (part, keys, counts), several rows for each part
+    words: int
+    parts: int
+    trusted: DataFrame  # (id)
+
+
+def _bytes(docs: DataFrame, text_col: str) -> int:
+    return docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+
+
+def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """A model of the texts of ``docs`` whose ids are in ``trusted``; without any, all texts are as likely."""
-    own = docs.select(F.col(id_col).alias("id"), text_col).join(trusted.select(F.col(id_col).alias("id")).hint("merge"), "id", "left_semi")
-    table = count_triples(own, text_col).toArrow()
-    return ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy())
+    ids = trusted.select(F.col(id_col).alias("id"))
+    own = settled(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+                  .join(ids.hint("merge"), "id", "left_semi").select("text"), "trusted")
+    table = count_triples(own).toArrow()
+    parts = max(_PARTS, _bytes(docs, text_col) // _PART_BYTES)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _GROUP_BYTES):
+            words = split_words(_texts(batch.column(0)))
+            keys, n = np.unique(words.runs, return_counts=True)
+            rows = [(part, _steps(keys[at]), _packed(n[at]), words.runs.shape[1] if k == 0 else 0)
+                    for k, (part, at) in enumerate(_dealt(keys, parts))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.int64()))],
+                                             ["part", "keys", "counts", "words"])
 
-def score_quality(docs: DataFrame, model: ByteModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with ``perplexity``, which replaces a column of that name; a null text is empty."""
-    kept = [c for c in docs.columns if c != "perplexity"]
-    schema = docs.select(*kept, F.lit(0.0).alias("perplexity")).schema
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    runs = settled(own.mapInArrow(count, "part int, keys binary, counts binary, words long"), "runs")
+    words = runs.agg(F.sum("words")).first()[0] or 0
+    return QualityModel(ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy()),
+                        runs.drop("words"), words, parts, ids)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(shared.value.perplexities(_texts(batch)))], schema.names)
 
-    return docs.select(F.col(text_col).cast("string").alias("__text"), *kept).mapInArrow(run, schema)
+def _log_p(words: Words, counts: np.ndarray, total: int, spelling: ByteModel) -> np.ndarray:
+    """Log probability of each word after the two before it; ``counts`` are those of its runs in trusted text."""
+    sums = spelling.spelled(words.data)
+    spelled = np.diff(sums[words.ends], prepend=0.0)
+    if not total:
+        return spelled
+    with np.errstate(divide="ignore"):
+        p = np.logaddexp(np.log(counts[0] * ((1 - _NEW_WORD) / total)), spelled + np.log(_NEW_WORD))
+        for shorter, weight in enumerate(_BACK_OFF):
+            seen = np.roll(counts[shorter], 1) + weight
+            p = np.logaddexp(np.log(counts[shorter + 1] / seen), p + np.log(weight / seen))
+    return p
+
+
+def _own_counts(runs: np.ndarray, text: np.ndarray, mine: np.ndarray) -> np.ndarray:
+    """How often the text of each word has the word's runs, for the words in ``mine``; 0 for others.  ``runs`` are small numbers."""
+    own = np.zeros(runs.shape, np.int64)
+    for k, row in enumerate(runs):
+        _, at, n = np.unique((text[mine] << 32) | row[mine], return_inverse=True, return_counts=True)
+        own[k, mine] = n[at]
+    return own
+
+
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", id_col: str = "doc_id",
+                  with_text: bool = True) -> DataFrame:
+    """The rows of ``docs`` with ``perplexity`` (of a byte), which replaces a column of that name; a null text is empty.
+
+    A trusted document is judged by the runs of the others, as documents that the model hasn't seen are.
+    ``docs`` is read twice and must give the same rows.  Without ``with_text``, the text column is left out.
+    """
+    kept = [c for c in docs.columns if c not in ("perplexity", text_col)]
+    texts_too = [F.col(text_col).cast("string").alias(text_col)] * with_text
+    schema = docs.select(*texts_too, *kept, F.lit(0.0).alias("__log_p"), F.lit(0).cast("long").alias("__bytes"),
+                         F.lit(None).cast("boolean").alias("__trusted")).schema
+    groups = 1 + _bytes(docs, text_col) // _GROUP_BYTES
+    spelling, total, parts = docs.sparkSession.sparkContext.broadcast(model.spelling), model.words, model.parts
+
+    def group(name: Column, other: Column) -> Column:
+        return F.pmod(F.xxhash64(F.coalesce(name, other)), F.lit(groups)).cast("int").alias("__group")
+
+    text, name = F.col(text_col).cast("string"), F.col(id_col).cast("string")
+    dealt = docs.select(group(name, text), text.alias("__text"), name.alias("__id"), *kept)
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys = np.unique(split_words(_texts(table["__text"].combine_chunks())).runs)
+        rows = [(table["__group"][0].as_py(), part, _steps(keys[at])) for part, at in _dealt(keys, parts)]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["group", "part", "keys"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(k)) for k in known["keys"].to_pylist()]
+        keys, place = np.unique(np.concatenate([*keys, np.array([1 << 63], np.uint64)]), return_inverse=True)
+        counts = np.concatenate([*(_unpacked(c) for c in known["counts"].to_pylist()), np.zeros(1, np.uint64)])
+        counts = np.bincount(place, counts).astype(np.uint64)
+        found = []
+        for wanted in asked["keys"]:
+            wanted = np.cumsum(_unpacked(wanted.as_py()))
+            at = np.searchsorted(keys, wanted)
+            found.append(_packed(np.where(keys[at] == wanted, counts[at], np.uint64(0))))
+        return pa.table([asked["group"], asked["part"], pa.array(found, pa.binary())], ["group", "part", "data"])
+
+    asked = dealt.select("__group", "__text").groupBy("__group").applyInArrow(ask, "group int, part int, keys binary")
+    answers = settled(asked.groupBy("part").cogroup(model.runs.groupBy("part"))
+                      .applyInArrow(answer, "group int, part int, data binary"), "answers")
+    ids = model.trusted.select(F.col("id").cast("string").alias("id")).where("id IS NOT NULL")
+    marks = ids.select(group(F.col("id"), F.lit("")).alias("group"), F.lit(-1).alias("part"), F.col("id").cast("binary").alias("data"))
+
+    def result(table: pa.Table, log_p: list, length: list, trusted: list) -> pa.Table:
+        return pa.table([*table.columns[1 : 1 + with_text], *table.columns[3:], pa.array(log_p, pa.float64()),
+                         pa.array(length, pa.int64()), pa.array(trusted, pa.bool_())], schema.names)
+
+    def judge(table: pa.Table, told: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return result(table, [], [], [])
+        told = sorted(zip(told["part"].to_pylist(), told["data"].to_pylist()))
+        trusted = {d.decode() for p, d in told if p < 0}
+        counts = np.concatenate([_unpacked(d) for p, d in told if p >= 0]).astype(np.int64)
+        texts = _texts(table["__text"].combine_chunks())
+        words = split_words(texts)
+        keys = np.unique(words.runs)
+        at = np.searchsorted(keys, words.runs)
+        size = np.diff(words.first, append=len(words.ends))
+        known = np.array([i in trusted for i in table["__id"].to_pylist()])
+        mine = np.repeat(known, size)
+        counts = np.maximum(counts[at] - _own_counts(at, np.repeat(np.arange(len(texts)), size), mine), 0)
+        p = _log_p(words, counts, total, spelling.value)
+        p[words.first] = 0
+        return result(table, np.add.reduceat(p, words.first), [len(t) - 2 for t in texts], known)
+
+    judged = settled(dealt.groupBy("__group").cogroup(answers.unionByName(marks).groupBy("group")).applyInArrow(judge, schema), "judged")
+    average = judged.where("__trusted").agg(F.sum("__log_p") / F.nullif(F.sum("__bytes"), F.lit(0))).first()[0]
+    prior = _PRIOR * (model.spelling.mean if average is None else average)
+    return judged.select(*(c for c in docs.columns if c in kept or with_text and c == text_col),
+                         F.exp(-(F.col("__log_p") + prior) / (F.col("__bytes") + _PRIOR)).alias("perplexity"))
 
 
 def quality_limits(scored: DataFrame, trusted: DataFrame, share: float = 0.995, id_col: str = "doc_id",

@@ -17,7 +17,6 @@ from delayscope.llm.mixture import cycled_weights, mix_sources
 from delayscope.llm.overlap_join import link_near_copies
 from delayscope.llm.polytope_search import nearest_vectors
 from delayscope.llm.quality import fit_quality, judge_quality, quality_limits, score_quality
-from delayscope.llm.staging import settled
 from delayscope.llm.token_files import read_documents, write_token_files
 from delayscope.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from delayscope.session import run_folder
@@ -91,7 +90,7 @@ def quality_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of all documents under a model of those labelled good, and whether their language's limit keeps them."""
     docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
     trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    scored = settled(score_quality(docs, fit_quality(docs, trusted)).select("doc_id", "lang", "perplexity"), "perplexity")
+    scored = score_quality(docs, fit_quality(docs, trusted), with_text=False)
     return judge_quality(scored, quality_limits(scored, trusted))
 
 

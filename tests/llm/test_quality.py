@@ -22,3 +22,24 @@ def test_junk_goes_and_clean_text_stays(spark):
     kept = {r.doc_id for r in judge_quality(scored, quality_limits(scored, trusted)).where("keep").collect()}
     assert len([k for k, *_ in clean if k in kept]) > 585 and not kept & {k for k, *_ in junk} and 2001 in kept
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), trusted)).collect() == []
+
+
+def test_ordinary_words_in_senseless_order_are_less_likely(spark):
+    rng = random.Random(7)
+    # Made-up sentences in which each word allows few others to follow.
+    names = [a + b for a in ("ta", "ri", "no", "el", "us", "mo") for b in ("ka", "li", "do", "ser", "un")]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def sentence():
+        out = [rng.choice(names)]
+        while len(out) < 80:
+            out.append(rng.choice(follow[out[-1]]))
+        return out
+
+    clean = [sentence() for _ in range(400)]
+    mixed = [rng.sample(s, len(s)) for s in clean[300:]]
+    docs = spark.createDataFrame([(k, " ".join(s), "a") for k, s in enumerate(clean + mixed)], "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 300").select("doc_id")
+    scored = score_quality(docs, fit_quality(docs, trusted))
+    kept = {r.doc_id for r in judge_quality(scored, quality_limits(scored, trusted)).where("keep").collect()}
+    assert len([k for k in range(400) if k in kept]) > 390 and not [k for k in range(400, 500) if k in kept]
