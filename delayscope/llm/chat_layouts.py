@@ -1,14 +1,16 @@
 """Turn chat records of different layouts into canonical turns, and turns into training text.
 
-A record's layout is recognised by a fingerprint, a hash of its nested field
-paths without their types.  The fingerprint selects a declarative mapping to
-turns.  Typed tables are recognised by their schema, JSON records one by one.
+A record's layout is recognised by a fingerprint of the nested field paths that
+layouts name, without their types.  It selects the declarative mapping to turns
+that needs most of these paths; all other fields are ignored.  Typed tables are
+recognised by their schema, JSON records one by one.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,22 +45,49 @@ LAYOUTS = (
 _TURNS = "array<struct<turn bigint, role string, text string>>"
 
 
-def _shape(kind: DataType) -> str:
+def _paths(kind: DataType, at: str = "") -> set[str]:
+    """Paths of the fields that hold no others; [] stands for the elements of an array."""
     if isinstance(kind, StructType):
-        fields = ((f.name, _shape(f.dataType)) for f in sorted(kind, key=lambda f: f.name))
-        return f"OBJECT<{', '.join(f'{name}: {shape}' if shape else name for name, shape in fields)}>"
-    return f"ARRAY<{_shape(kind.elementType)}>" if isinstance(kind, ArrayType) else ""
+        return {p for f in kind for p in _paths(f.dataType, f"{at}.{f.name}")}
+    return _paths(kind.elementType, at + "[]") if isinstance(kind, ArrayType) else {at}
 
 
-def fingerprint(schema: StructType) -> str:
-    """Hash of the nested field names of a record type."""
-    return hashlib.sha256(_shape(schema).encode()).hexdigest()
+def _named(layout: Layout) -> set[str]:
+    return _paths(StructType.fromDDL(layout.fields))
+
+
+@cache
+def _known() -> list[str]:
+    return sorted(set().union(*map(_named, LAYOUTS)))
+
+
+@cache
+def _specific_first() -> list[Layout]:
+    return sorted(LAYOUTS, key=lambda layout: -len(_named(layout)))
+
+
+def fingerprint(schema: StructType) -> int:
+    """A bit for each path that layouts name, set if a record type has it; other fields don't count."""
+    own = _paths(schema)
+    return sum((path in own) << k for k, path in enumerate(_known()))
+
+
+def _kind_of(path: str) -> Callable[[Column], Column]:
+    """The type that a variant has at ``path``; null if nothing is there."""
+    return lambda v: F.schema_of_variant(F.try_variant_get(v, f"${path}", "variant"))
 
 
 def json_fingerprint(record: Column) -> Column:
-    """The same hash for a JSON text; null if it can't be parsed."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
-    return F.sha2(F.regexp_replace(shape, r": (?!OBJECT<|ARRAY<)[A-Z]+(\(\d+, ?\d+\))?", ""), 256)
+    """The same number for a JSON text; 0 or null if it can't be parsed."""
+    parsed, bits = F.try_parse_json(record), F.lit(0)
+    for k, path in enumerate(_known()):
+        outer, _, inner = path.rpartition("[]")
+        holders = F.try_variant_get(parsed, f"${outer}", "array<variant>") if outer else F.array(parsed)
+        kinds = F.transform(holders, _kind_of(inner))
+        nested = F.exists(kinds, lambda kind: F.coalesce(kind.rlike("^(OBJECT|ARRAY)<"), F.lit(False)))
+        found = F.exists(kinds, lambda kind: kind.isNotNull()) & ~nested
+        bits = bits + F.when(found, F.lit(1 << k)).otherwise(0)
+    return bits
 
 
 def _mapped(layout: Layout, record: str) -> Column:
@@ -70,10 +99,10 @@ def turns_of_table(table: DataFrame, id_col: str) -> DataFrame:
 
     A table of no known layout raises a ValueError.
     """
-    for layout in LAYOUTS:
+    found = fingerprint(StructType([f for f in table.schema if f.name != id_col]))
+    for layout in _specific_first():
         fields = StructType.fromDDL(layout.fields)
-        own = [f for f in table.schema if f.name in fields.names and f.name != id_col]
-        if fingerprint(StructType(own)) == fingerprint(fields):
+        if fingerprint(fields) & ~found == 0:
             record = F.struct(*fields.names).alias("__record")
             return table.select(id_col, record).select(id_col, F.inline(_mapped(layout, "__record")))
     raise ValueError(f"no chat layout has the fields {table.columns}")
@@ -87,8 +116,9 @@ def turns_of_json(records: DataFrame, id_col: str, record_col: str) -> DataFrame
     marked = records.select(id_col, F.col(record_col).alias("__record"),
                             json_fingerprint(F.col(record_col)).alias("__print"))
     turns = F.lit(None).cast(_TURNS)
-    for layout in LAYOUTS:
-        known = F.col("__print") == fingerprint(StructType.fromDDL(layout.fields))
+    for layout in reversed(_specific_first()):
+        own = fingerprint(StructType.fromDDL(layout.fields))
+        known = F.col("__print").bitwiseAND(F.lit(own)) == own
         turns = F.when(known, _mapped(layout, f"from_json(__record, '{layout.fields}')")).otherwise(turns)
     return marked.select(id_col, F.inline_outer(turns))
 

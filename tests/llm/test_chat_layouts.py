@@ -23,6 +23,23 @@ def test_every_layout_gives_the_same_turns(spark):
         (k, None, None, None) for k in (90, 91, 92)]
 
 
+def test_further_fields_are_ignored(spark):
+    records = [
+        {"id": "x1", "conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a", "weight": 1}]},
+        {"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a", "tags": [{"role": "z"}]}], "meta": {"k": 1}},
+        {"instruction": "q", "input": "more", "output": "a", "source": None},
+        {"messages": [{"role": "user", "content": [{"text": "q"}]}]}, {"messages": []},
+    ]
+    df = spark.createDataFrame([(k, json.dumps(r)) for k, r in enumerate(records)], "id long, record string")
+    got = [tuple(r) for r in turns_of_json(df, "id", "record").orderBy("id", "turn").collect()]
+    assert got == [(0, 0, "user", "q"), (0, 1, "assistant", "a"), (1, 0, "user", "q"), (1, 1, "assistant", "a"),
+                   (2, 0, "user", "q\nmore"), (2, 1, "assistant", "a"), (3, None, None, None), (4, None, None, None)]
+    typed = spark.createDataFrame([(7, [("q", "user", 1.0)], "s")], "id long, messages array<struct<content string, role string, weight double>>, s string")
+    assert [tuple(r) for r in turns_of_table(typed, "id").collect()] == [(7, 0, "user", "q")]
+    typed = spark.createDataFrame([(8, "q", "more", "a")], "id long, instruction string, input string, output string")
+    assert turns_of_table(typed, "id").orderBy("turn").first().text == "q\nmore"
+
+
 def test_formatting_is_reversible(spark):
     rows = [(k, t, role, text) for k, text in enumerate(TEXTS) for t, role in enumerate(("user", "assistant", "<odd>", "assistant"))]
     rows += [(50, None, None, "x"), (50, 1, "assistant", "y"), (50, 1, "assistant", "y")]
