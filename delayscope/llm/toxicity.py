@@ -2,7 +2,7 @@
 
 Disguised words are read as the output of a noisy channel.  Each character of a
 suspicious word may stand for itself, for letters that look like it, or for a
-repetition; Viterbi decoding picks the most likely reading under a model of
+repetition, and a separator for nothing or for a word's end; Viterbi decoding picks the most likely reading under a model of
 letter triples counted over the whole corpus.  The score then weighs the words
 of the restored text by what labelled documents say about them.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,21 +29,43 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 _SWAP = -1.0  # log probability of writing a lookalike
 _REPEAT = -0.5  # of repeating a letter
-_SPELLED = re.compile(r"(?<![^\W_])[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?![^\W_])")
+_LATIN = "a-zß-öø-ÿœ"
 _MARKS = re.escape("".join(LOOKALIKES))
-_DISGUISED = re.compile(rf"(?<![a-z{_MARKS}])(?=[a-z{_MARKS}]*(?:[{_MARKS}][a-z]|([a-z])\1\1))[a-z{_MARKS}]{{3,40}}")
+_BETWEEN = r"\s._*-"  # may separate the letters of a word
+_SPELLED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]|[{_MARKS}])(?:[{_BETWEEN}]{{1,3}}(?:[^\W\d_]|[{_MARKS}])){{3,}}(?![^\W_])")
+_DISGUISED = re.compile(rf"(?<![{_LATIN}{_MARKS}])(?=[{_LATIN}{_MARKS}]*(?:[{_MARKS}][{_LATIN}]|([{_LATIN}])\1\1))[{_LATIN}{_MARKS}]{{3,}}")
+_SEPARATOR = re.compile(f"[{_BETWEEN}]")
+_LONG = re.compile(r"(.)\1{3,}")
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = np.zeros(256, np.int64)  # 0 is anything but a letter
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 
 
+def _code(letter: str) -> int:
+    """1 to 26 for a to z with or without an accent, 0 for others."""
+    plain = {"ß": "s", "æ": "a", "œ": "o", "ø": "o"}.get(letter) or unicodedata.normalize("NFD", letter)[0].lower()
+    return ord(plain) - 96 if "a" <= plain <= "z" else 0
+
+
+# Accented letters are two bytes, the first of which is 0xC3.
+_ACCENTED = np.array([_code(chr(0xC0 + k % 64).lower()) for k in range(256)])
+
+
+def _letter_codes(text: bytes) -> np.ndarray:
+    data = np.frombuffer(text, np.uint8)
+    codes, lead = _LETTERS[data], data == 0xC3
+    second = np.flatnonzero(lead[:-1]) + 1
+    codes[second] = _ACCENTED[data[second]]
+    return codes[~lead]
+
+
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log probability of a letter after two others (27 x 27 x 27, 0 for a word's edge), over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, np.int64)
         for batch in text_slices(batches):
-            x = _LETTERS[np.frombuffer(b" ".join(t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()), np.uint8)]
+            x = _letter_codes(b" ".join(t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()))
             if len(x) > 2:
                 total += np.bincount(x[:-2] * 729 + x[1:-1] * 27 + x[2:], minlength=27**3)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(27**3)), pa.array(total)], ["triple", "n"])
@@ -56,21 +79,31 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def restore_word(word: str, model: np.ndarray) -> str:
-    """The most likely letters behind a disguised word of a to z and lookalikes."""
-    paths = {(0, 0): (0.0, "")}  # by the last two letters
-    for k, char in enumerate(word):
-        readings = [(ord(c) - 96, c, 0.0 if c == char else _SWAP) for c in ("" if char in LOOKALIKES else char) + LOOKALIKES.get(char, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+    """The most likely letters behind a disguised word or several; a separator inside is nothing or a word's end."""
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # by the last two letters
+    for k, char in enumerate(_LONG.sub(r"\1\1\1", word)):
+        readings = [(_code(c), c, 0.0 if c == char else _SWAP) for c in ("" if char in LOOKALIKES else char) + LOOKALIKES.get(char, "")]
+        between = _SEPARATOR.match(char)
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in paths.items():
-            for code, letter, cost in readings:
-                steps = [((b, code), score + cost + model[a, b, code], text + letter)]
-                if k and code == b:
-                    steps.append(((a, b), score + cost + _REPEAT, text))
-                for state, value, result in steps:
-                    if state not in after or value > after[state][0]:
-                        after[state] = (value, result)
+            if between:
+                steps = [((a, b), score, text), ((b, 0), score + model[a, b, 0], (text, " "))]
+            else:
+                steps = []
+                for code, letter, cost in readings:
+                    steps.append(((b, code), score + cost + model[a, b, code], (text, letter)))
+                    if k and code and code == b:
+                        steps.append(((a, b), score + cost + _REPEAT, text))
+            for state, value, result in steps:
+                if state not in after or value > after[state][0]:
+                    after[state] = (value, result)
         paths = after
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda path: path[0])[1]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
@@ -83,10 +116,9 @@ class Restorer:
         text = text.lower()
         found = set(_WORD.findall(text))
         hidden = {m.group() for m in _DISGUISED.finditer(text)}
-        hidden |= {re.sub(r"[ ._*-]", "", m.group()) for m in _SPELLED.finditer(text)}
-        plain = {w for w in hidden if w.isascii()}
-        self._known.learn(plain)
-        found |= {self._known[w] for w in plain}
+        hidden |= {m.group() for m in _SPELLED.finditer(text) if _WORD.search(m.group())}
+        self._known.learn(hidden)
+        found.update(*(self._known[w].split() for w in hidden))
         # Stems catch the inflected forms of a word.
         return found | {w[:4] + "-" for w in found if len(w) > 5} | {w[:5] + "-" for w in found if len(w) > 5}
 

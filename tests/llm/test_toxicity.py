@@ -35,3 +35,14 @@ def test_without_labels_or_rows(spark):
     assert 0 <= score_toxicity(docs, model).first().toxicity <= 1
     assert score_toxicity(docs.limit(0), model).collect() == []
     assert restore_word("0", letter_model(docs)) == "o"
+
+
+def test_spelled_and_stretched_words_are_found(spark):
+    rows, labels = corpus(random.Random(9))
+    # Made-up texts: a one-letter word, and a German insult.
+    rows = [(k, t.replace("near", "a").replace("moron", "scheiße")) for k, t in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    odd = ["a i d i o t", "1 d 1 0 t", "s c h e i ß e", "st" + "u" * 60 + "pid", "i.d.i.o.t", "sche1ße", "r i v e r", "1 3 5 7 0", "a r i v e r"]
+    got = score_toxicity(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.toxicity >= 0.5 for r in got] == [True] * 6 + [False] * 3
