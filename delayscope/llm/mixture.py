@@ -1,8 +1,9 @@
-"""Mix document sources to target weights with a low-discrepancy schedule of equal-token blocks.
+"""Mix document sources to target weights with a low-discrepancy schedule of blocks.
 
 Each source's documents are shuffled and laid end to end, and the row of words
-is cut into blocks of equal size.  Slot i of the mix falls on the point
-frac(i * golden ratio), which cumulative target shares map to a source; the
+is cut into blocks of equal size, smaller ones for a smaller source, so that each
+source has enough of them to meet its target.  Slot i of the mix falls on the point
+frac(i * golden ratio), which cumulative shares of the slots map to a source; the
 source's r-th slot takes its r-th block, starting over after the last one.  At
 any moment the mix is therefore close to its target weights.
 """
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from delayscope.llm.staging import settled
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SLOTS = 1 << 20  # the schedule has at most about this many slots, whatever the size of the corpus
+_SLOTS = 1 << 20  # blocks of all sources together, about, whatever the size of the corpus
+_LEAST_BLOCKS = 1_000  # of each source that has as many words
 _BUCKET_ROWS = 5_000
 _GOLDEN = 0.6180339887498949
 
@@ -42,7 +44,7 @@ def source_targets(totals: DataFrame, repeats: int = 3) -> DataFrame:
     return leveled.withColumn("target", F.least(cap.cast("double"), final * F.col("weight"))).drop("level")
 
 
-def _rows_of_blocks(sized: DataFrame, block: int, buckets: int) -> DataFrame:
+def _rows_of_blocks(sized: DataFrame, buckets: int) -> DataFrame:
     """Where each document starts in its source's shuffled row of words."""
     shuffled = sized.withColumn("order", F.xxhash64("id", F.lit(11))).withColumn("bucket", F.pmod("order", F.lit(buckets)))
     offsets = (shuffled.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
@@ -54,13 +56,15 @@ def _rows_of_blocks(sized: DataFrame, block: int, buckets: int) -> DataFrame:
             .drop("order", "bucket", "offset", "end"))
 
 
-def _schedule(sources: DataFrame, slots: int, block: int, repeats: int) -> DataFrame:
+def _schedule(sources: DataFrame, repeats: int) -> DataFrame:
     """How often the mix takes each block: (source, block, times)."""
     spark = sources.sparkSession
     upto = Window.orderBy("source")
+    wanted = F.col("target") / F.col("block_size")
+    slots = sources.agg(F.ceil(F.coalesce(F.sum(wanted), F.lit(0.0)))).first()[0]
     shares = sources.where("target > 0").select(
-        "source", F.ceil(F.col("source_size") / block).alias("blocks"),
-        (F.sum("target").over(upto) / F.sum("target").over(Window.partitionBy())).alias("upto"))
+        "source", F.ceil(F.col("source_size") / F.col("block_size")).alias("blocks"),
+        (F.sum(wanted).over(upto) / F.sum(wanted).over(Window.partitionBy())).alias("upto"))
     bounds = shares.agg(F.sort_array(F.collect_list(F.struct("upto", "source", "blocks")))).scalar()
     point = F.expr(f"(id * {_GOLDEN}D) % 1")
     ranked = (spark.range(slots).withColumn("bounds", bounds).withColumn("point", point)
@@ -85,19 +89,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, id_col: s
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))  # a null can't be joined
     sized = settled(docs.select(F.col(id_col).alias("id"), name(source_col).alias("source"),
                                 word_count(F.col(text_col)).alias("size")), "sizes")
-    count, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    block = max(1, words // _SLOTS)
     totals = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
               .join(weights.select(name("source").alias("source"), F.col("weight").cast("double")), "source"))
-    sources = settled(source_targets(totals, repeats), "targets")
-    placed = settled(_rows_of_blocks(sized.withColumn("row", F.monotonically_increasing_id()), block,
-                                     count // _BUCKET_ROWS + 1), "placed")
-    times = settled(_schedule(sources, -(-words // block), block, repeats), "schedule")
-
-    first, last = F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}")
-    cut = (placed.where("size > 0").select("row", "source", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
-           .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-                       - F.greatest("start", F.col("block") * block))
+    blocks = F.greatest(F.lit(_LEAST_BLOCKS), F.lit(_SLOTS) / F.count("*").over(Window.partitionBy()))
+    block_size = F.greatest(F.lit(1), F.floor(F.col("source_size") / blocks))
+    sources = settled(source_targets(totals, repeats).withColumn("block_size", block_size), "targets")
+    placed = settled(_rows_of_blocks(sized.withColumn("row", F.monotonically_increasing_id()),
+                                     sized.count() // _BUCKET_ROWS + 1), "placed")
+    times = settled(_schedule(sources, repeats), "schedule")
+
+    first, last = F.expr("start div block_size"), F.expr("(start + size - 1) div block_size")
+    cut = (placed.where("size > 0").join(sources.select("source", "block_size"), "source")
+           .select("row", "source", "start", "size", "block_size", F.explode(F.sequence(first, last)).alias("block"))
+           .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_size"))
+                       - F.greatest("start", F.col("block") * F.col("block_size")))
            .join(times, ["source", "block"])
            .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"),
                                F.sum(F.when(F.col("block") == first, F.col("times"))).alias("copies")))

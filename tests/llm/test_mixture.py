@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from delayscope.llm import mixture
 from delayscope.llm.mixture import cycled_weights, mix_sources
 
 
@@ -44,3 +45,11 @@ def test_empty_table(spark):
     assert mix_sources(docs, cycled_weights(docs, (5, 2, 1))).collect() == []
     blank = spark.createDataFrame([(1, "a", None)], "doc_id long, source string, text string")
     assert mix_sources(blank, cycled_weights(blank, (1,))).first().taken == 0
+
+
+def test_a_small_source_meets_its_target_beside_a_huge_one(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "_SLOTS", 1000)  # as if the corpus were a thousand times as large
+    rows = [(k, "small", "w " * 10) for k in range(50)] + [(k, "huge", "w " * 20_000) for k in range(50, 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = [r for r in mix_sources(docs, cycled_weights(docs, (1,))).collect() if r.doc_id < 50]
+    assert abs(sum(r.taken for r in got) - 1500) <= 15 and all(r.copies for r in got)
