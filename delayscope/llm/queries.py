@@ -17,8 +17,10 @@ from delayscope.llm.mixture import cycled_weights, mix_sources
 from delayscope.llm.overlap_join import link_near_copies
 from delayscope.llm.polytope_search import nearest_vectors
 from delayscope.llm.quality import fit_quality, judge_quality, quality_limits, score_quality
+from delayscope.llm.repeated_passages import drop_repeated_passages
 from delayscope.llm.token_files import read_documents, write_token_files
 from delayscope.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from delayscope.llm.whitening import fit_whitening, whiten
 from delayscope.session import run_folder
 
 
@@ -98,3 +100,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all vectors for each one whose id is divisible by 100."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's coordinates along the four main directions of all distinct vectors, one row for each."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    kinds = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+             "identity_error double")
+    model = fit_whitening(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], kinds)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return (whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.vectors).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words and more that occur elsewhere too."""
+    cut = drop_repeated_passages(_table(spark, folder, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

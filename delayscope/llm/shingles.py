@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SEPARATORS = b"\x09\x0a\x0b\x0c\x0d\x20"
-_FOLD = bytes(32 if b in SEPARATORS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_SPACED = bytes(32 if b in SEPARATORS else b for b in range(256))
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in _SPACED)
 _CHUNK = 1 << 20  # bytes of text hashed at once, which bounds the temporary arrays
 _BASE = 0x9E3779B97F4A7C15
 _WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -37,9 +38,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and where each text's words start and end."""
-    buffer = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_FOLD), np.uint8)
+def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and where each text's words start and end.
+
+    Without ``fold`` the case of letters counts.
+    """
+    buffer = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_FOLD if fold else _SPACED), np.uint8)
     up, down = _powers(max(_CHUNK * 2, 1 << int(len(buffer)).bit_length()))
     inside = np.concatenate(([0], (buffer != 32).astype(np.int8), [0]))
     edges = np.diff(inside)
@@ -50,6 +54,15 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, first)
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on, as far as there are so many."""
+    up, down = _powers(max(_CHUNK, 1 << len(words).bit_length()))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    count = max(0, len(words) - width + 1)
+    return _mix((sums[width : width + count] - sums[:count]) * down[:count])
+
+
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """The sorted distinct shingles of each text; a text shorter than a shingle is one shingle."""
     words, bounds = word_hashes(texts)
