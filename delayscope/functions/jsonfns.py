@@ -43,6 +43,9 @@ def parse_objects(records: DataFrame, schema: T.StructType, *keep: str) -> DataF
     another JSON type than its column is NULL.  Spark's reader ignores what
     follows an object and turns numbers into text, so the few records that may
     have either are found by a pattern and looked at more closely.
+
+    Each text is parsed once, whatever is done with the fields: the optimizer copies a column's
+    expression into every filter that uses it, but not the output of a generator.
     """
     value = F.col("value")
     texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
@@ -57,4 +60,4 @@ def parse_objects(records: DataFrame, schema: T.StructType, *keep: str) -> DataF
         fits = F.col(f"_is_text.{name}") if name in texts else F.col("_is_text").isNotNull()
         return F.when(~F.col("_odd") | fits, F.col(f"_fields.{name}")).alias(name)
 
-    return parsed.select(*keep, *[field(f.name) for f in schema])
+    return parsed.select(*keep, F.inline(F.array(F.struct(*[field(f.name) for f in schema]))))

@@ -94,33 +94,17 @@ def unmatched_route_ids(parsed_minutes: DataFrame, routes: DataFrame) -> DataFra
 def stale_snapshot_audit(snapshots: DataFrame, buckets: int | None = None) -> DataFrame:
     """Snapshots whose non-empty bytes equal those of the previous snapshot of the same feed.
 
-    Neighbours are found on SHA-256 digests in (fetched_at, snapshot_id)
-    order; candidate pairs are then confirmed by comparing the bytes
-    themselves, so the result is exact.
+    Neighbours are found in (fetched_at, snapshot_id) order.  Bytes are equal if their length and
+    SHA-256 are, so only those travel.
     """
     s = snapshots.select(
         "snapshot_id", "feed_kind", "fetched_at",
-        F.sha2(F.col("content"), 256).alias("digest"),
-        F.length("content").alias("size"),
+        F.struct(F.length("content").alias("size"), F.sha2(F.col("content"), 256).alias("sha256")).alias("digest"),
     )
     with_prev = previous_row(s, ["feed_kind"], ["fetched_at", "snapshot_id"],
                              ["snapshot_id", "fetched_at", "digest"], buckets=buckets)
-    candidates = with_prev.where((F.col("size") > 0) & (F.col("digest") == F.col("prev_digest"))).select(
+    return with_prev.where((F.col("digest.size") > 0) & (F.col("digest") == F.col("prev_digest"))).select(
         "snapshot_id", "feed_kind", "fetched_at",
         F.col("prev_snapshot_id").alias("previous_snapshot_id"),
         (F.col("fetched_at") - F.col("prev_fetched_at")).alias("seconds_since_previous"),
     )
-    # Candidates are few (one per unchanged poll).  Broadcasting them after a
-    # bounded count lets each side fetch only the candidates' bytes, so the
-    # byte comparison never shuffles the whole snapshot table.
-    pairs = candidates
-    content = snapshots.select("snapshot_id", "content")
-    current = content.join(pairs, "snapshot_id")
-    previous = content.select(
-        F.col("snapshot_id").alias("previous_snapshot_id"), F.col("content").alias("previous_content")
-    ).join(candidates.select("previous_snapshot_id").distinct(), "previous_snapshot_id",
-           "left_semi")
-    confirmed = current.join(previous, "previous_snapshot_id").where(
-        F.col("content") == F.col("previous_content"))
-    return confirmed.select("snapshot_id", "feed_kind", "fetched_at", "previous_snapshot_id",
-                            "seconds_since_previous")

@@ -78,12 +78,25 @@ def read_snapshot_files(spark: SparkSession, landing: str) -> DataFrame:
     """Snapshots landed as ``.pb`` files (``feed-<fetched_at>-<n>.pb`` under ``<kind>/dt=<date>/``).
 
     ``fetched_at`` comes from the file name; ``snapshot_id`` from the landing
-    sequence number ``n``.  Spark's file scan skips zero-length files, so an
-    empty fetch landed as an empty file yields no row (it holds no events).
+    sequence number ``n``.  An empty file gives a row with empty content.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pb").option(
         "recursiveFileLookup", "true").load(landing)
-    return files_to_snapshots(files)
+    return files_to_snapshots(files.unionByName(_empty_files(files), allowMissingColumns=True))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """``path`` and empty ``content`` of the files that the scan of ``files`` lists but skips, as they hold no bytes."""
+    spark = files.sparkSession
+    # The listing stays in the JVM, which saves a call for each file.
+    names = spark.sparkContext._jvm.org.apache.spark.sql.functions.lit(files._jdf.inputFiles())
+    listing = DataFrame(spark.range(1)._jdf.withColumn("names", names), spark).select(F.explode("names").alias("name"))
+    # Listed names are URIs, scanned ones plain paths.
+    plain = F.url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))
+    slashes = lambda c: F.regexp_replace(c, "^([^/]*:)/+", "$1/")
+    listed = listing.select(slashes(plain).alias("path")).where(F.col("path").endswith(".pb"))
+    return listed.join(files.select(slashes(F.col("path")).alias("path")), "path", "left_anti").select(
+        "path", F.lit(b"").alias("content"))
 
 
 def files_to_snapshots(files: DataFrame) -> DataFrame:

@@ -11,6 +11,14 @@ from delayscope.schemas import ROUTE_NAME_COLUMNS
 # The schedule files a GTFS static folder may hold, by table name.
 SCHEDULE_FILES = ["agency", "routes", "stops", "trips", "stop_times", "calendar"]
 
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _has_fields_across_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
 
 def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a header CSV with every column as text; ``None`` when the path is absent.
@@ -19,12 +27,15 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame | None:
     lines, no type is inferred (``007`` stays ``007``) and a leading byte-order
     mark is dropped.  Absence is detected through Spark's reader, so it works
     the same on any file system.
+
+    A file is read in parts by several tasks unless a quoted field does span lines,
+    which a first look at the quotes of each line finds out.
     """
     try:
         return (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", _has_fields_across_lines(spark, path))
             .option("inferSchema", False)
             .option("encoding", "UTF-8")
             .csv(path)
@@ -54,11 +65,13 @@ def load_routes(spark: SparkSession, path: str) -> DataFrame | None:
 def typed_stops(stops: DataFrame) -> DataFrame:
     """Stops with numeric coordinates: one row per distinct stops row.
 
-    Coordinates are trimmed text read as numbers; empty or unreadable text is
-    NULL and ``0`` stays 0.0.  ``location_type`` becomes an integer.
+    Coordinates are trimmed text read as decimal numbers; empty or unreadable text,
+    words such as ``NaN`` included, is NULL and ``0`` stays 0.0.  ``location_type`` becomes an integer.
     """
     def number(c):
-        return F.trim(F.col(c)).try_cast("double")
+        text = F.trim(F.col(c))
+        value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
 
     return stops.distinct().select(
         "stop_id", "stop_name",

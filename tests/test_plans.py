@@ -28,6 +28,14 @@ def test_filter_runs_before_deduplication_and_raw_text_is_not_shuffled(spark):
     assert "vehicle_position" in below and "value#" not in p[p.index("Exchange"):p.index("Exchange") + 200]
 
 
+def test_each_record_is_parsed_once(spark):
+    folder = str(data_dir() / "sf0.001")
+    for query in (landed_queries.valid_delay_events, landed_queries.minute_route_delay, landed_queries.parse_delay_messages):
+        tree = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert not any("from_json" in line for line in tree.splitlines() if "Filter" in line)
+        assert sum("from_json" in line for line in tree.splitlines()) == 1
+
+
 def test_warehouse_date_filter_prunes_partitions(spark, tmp_folder):
     spark.createDataFrame([("A", 1.0, dt.date(2024, 1, 1))], "route_id string, avg_delay_seconds double, event_date date"
                           ).write.partitionBy("event_date").parquet(tmp_folder + "/wh")

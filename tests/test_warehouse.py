@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from delayscope.plans import warehouse_jobs
-from delayscope.sources.static import load_routes, read_schedule_csv
+from delayscope.sources.static import load_routes, read_schedule_csv, typed_stops
 from delayscope.sources.warehouse import read_warehouse
 
 D = dt.date
@@ -111,6 +111,31 @@ def test_routes_csv_keeps_text(spark, tmp_folder):
     assert load_routes(spark, f"{tmp_folder}/absent.txt") is None
 
 
+def test_large_schedule_file_is_read_in_parts(spark, tmp_folder):
+    lines = [f'{k},"a ""q"" {k}",0{k}' for k in range(20000)]
+    for name, extra in (("plain", []), ("broken", ['x,"two\nlines",1'])):
+        with open(f"{tmp_folder}/{name}.txt", "w") as f:
+            f.write("\n".join(["trip_id,stop_name,stop_sequence", *lines, *extra]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        plain, broken = (read_schedule_csv(spark, f"{tmp_folder}/{n}.txt") for n in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 3
+        expected = {(str(k), f'a "q" {k}', f"0{k}") for k in range(20000)}
+        assert set(map(tuple, plain.collect())) == expected
+        assert set(map(tuple, broken.collect())) == expected | {("x", "two\nlines", "1")}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_only_decimal_numbers_are_coordinates(spark):
+    texts = ["NaN", "Infinity", "-inf", "1e999", "1.5d", "", None, " 52.5 ", "0", "-.5", "1e1", "0x1p3"]
+    stops = spark.createDataFrame([(str(k), "n", t, t, "0", None) for k, t in enumerate(texts)],
+                                  "stop_id string, stop_name string, stop_lat string, stop_lon string, location_type string, parent_station string")
+    got = {int(r.stop_id): r.stop_lat for r in typed_stops(stops).collect()}
+    assert [got[k] for k in range(len(texts))] == [None] * 7 + [52.5, 0.0, -0.5, 10.0, None]
+
+
 def test_command_line_nightly_and_register(spark, tmp_folder):
     from delayscope.plans import cli
 
