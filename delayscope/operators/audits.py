@@ -91,6 +91,30 @@ def unmatched_route_ids(parsed_minutes: DataFrame, routes: DataFrame) -> DataFra
     return per_route.join(known, "route_id", "left_anti")
 
 
+def warehouse_quality_report(daily: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per date from the first to the last, what is missing, repeated, conflicting, unnamed or unknown.
+
+    A date without rows has 0 in every count.  Equal rows are counted together before
+    anything is joined.
+    """
+    names = ["route_short_name", "route_long_name"]
+    nameless = F.coalesce(*names).isNull()
+    known = routes.groupBy("route_id").agg(F.max(~nameless).alias("has_name")).withColumn("known", F.lit(True))
+    different = daily.groupBy("event_date", "route_id", *names, "avg_delay_seconds").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda condition, n="n": F.sum(F.when(condition, F.col(n)).otherwise(0))
+    per_route = different.groupBy("event_date", "route_id").agg(
+        F.sum("n").alias("rows"), total(F.col("avg_delay_seconds").isNull()).alias("null_means"),
+        total(nameless).alias("nameless"), F.sum(F.col("n") - 1).alias("repeated"),
+        (F.min("avg_delay_seconds") < F.max("avg_delay_seconds")).alias("conflict"))
+    counts = per_route.join(known, "route_id", "left").groupBy("event_date").agg(
+        F.sum("rows").alias("row_count"), F.sum("null_means").alias("null_means"),
+        total(F.col("known").isNull(), "rows").alias("unknown_routes"), total(F.col("has_name"), "nameless").alias("unnamed_rows"),
+        F.sum("repeated").alias("repeated_rows"), F.count_if("conflict").alias("conflicting_routes"))
+    span = daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).where("first IS NOT NULL")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("event_date"))
+    return dates.join(counts, "event_date", "left").fillna(0)
+
+
 def stale_snapshot_audit(snapshots: DataFrame, buckets: int | None = None) -> DataFrame:
     """Snapshots whose non-empty bytes equal those of the previous snapshot of the same feed.
 

@@ -15,9 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.functions.jsonfns import encode_json
-from delayscope.operators import audits, delays, feed, messages, places, reports, schedule, stats
+from delayscope.operators import (
+    audits,
+    delays,
+    feed,
+    forecast,
+    messages,
+    places,
+    reach,
+    reports,
+    schedule,
+    shifts,
+    stats,
+    vehicles,
+    visits,
+)
 from delayscope.operators.enrich import attach_route_names
-from delayscope.plans import ingest_jobs, warehouse_jobs
+from delayscope.plans import ingest_jobs, visit_jobs, warehouse_jobs
 from delayscope.schemas import DAILY_COLUMNS, TRIP_EVENT_FIELDS
 from delayscope.session import run_folder, use_utc
 from delayscope.sources import landed
@@ -30,6 +44,8 @@ AS_OF = "2025-03-02"
 # The nightly build's day and the backfill's range over the landed period.
 NIGHTLY_START, NIGHTLY_END = "2025-03-01", "2025-03-02"
 BACKFILL_START, BACKFILL_END = "2025-02-03", "2025-03-03"
+# The first day whose delays are forecast, and the day whose timetable riders use.
+FORECAST_FROM = TRAVEL_DAY = "2025-02-24"
 
 
 def _updates(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -449,3 +465,57 @@ def delay_spells(spark: SparkSession, folder: str) -> DataFrame:
 def daily_history_union(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse table and fresh daily means without names, stacked by column name."""
     return union_daily_frames(_daily(spark, folder), delays.daily_route_means(_minutes(spark, folder)))
+
+
+# --- stop visits, vehicles and riders ----------------------------------------
+
+def _visits(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.stop_visit_history(
+        _updates(spark, folder, keep=("msg_timestamp",)), landed.read_landed(spark, folder, "trips"),
+        landed.read_landed(spark, folder, "stop_times"))
+
+
+def stop_visit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled and actual arrival of every reported stop visit, written by service date and read back."""
+    location = run_folder(spark, "stop-visits")
+    visit_jobs.write_visits(_visits(spark, folder), location)
+    return visit_jobs.read_visits(spark, location)
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stop and pair of routes, planned changes within ten minutes and how many were missed."""
+    return visits.missed_connections(_visits(spark, folder), window_seconds=600)
+
+
+def vehicle_position_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle position with the delay in force for its trip at that moment."""
+    return vehicles.vehicle_position_delays(_updates(spark, folder, keep=("msg_timestamp",)))
+
+
+def vehicle_nearest_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop nearest to each vehicle position."""
+    return vehicles.vehicle_nearest_stop(parse_vehicle_messages(spark, folder), stops_typed(spark, folder))
+
+
+def reachable_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stop that riders reach within an hour of the busiest stop, leaving at eight."""
+    use_utc(spark)
+    trips, stop_times, calendar = (landed.read_landed(spark, folder, t) for t in ("trips", "stop_times", "calendar"))
+    return reach.reachable_stops(trips, stop_times, calendar, reach.busiest_stop(stop_times), TRAVEL_DAY)
+
+
+def delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays of the last week predicted from the events before it."""
+    events = valid_delay_events(spark, folder)
+    cut = F.lit(FORECAST_FROM).cast("timestamp")
+    return forecast.delay_forecast(events.where(F.col("event_time") < cut), events.where(F.col("event_time") >= cut))
+
+
+def route_delay_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """The date on which each route's delay level changed most."""
+    return shifts.route_delay_shift(_daily(spark, folder))
+
+
+def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date of the warehouse table, missing, repeated, conflicting, unnamed and unknown entries."""
+    return audits.warehouse_quality_report(_daily(spark, folder), _routes(spark, folder))
