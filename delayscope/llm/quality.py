@@ -1,11 +1,13 @@
 """Keep texts that a language model of trusted text finds likely, by the standard of their language.
 
-The model predicts each word from the two before it.  It has the counts of all
-runs of one to three words in trusted text, so it grows with that text; a word
-that is new to it is spelled by an interpolated modified Kneser-Ney model of byte
-triples.  Runs are dealt by hash into parts, which no task needs all of.  Documents
-are dealt into groups: each group asks every part once for the runs that it has,
-and its probabilities are added up where its texts are.
+An interpolated modified Kneser-Ney model predicts each word from the one before it, then from
+the number of different words that it follows, and spells words that trusted text lacks by
+the same kind of model of byte triples.  It holds all pairs of words in trusted text, so it grows
+with that text.
+
+Counts lie in parts by the hash of a word or pair, and no task needs them all.
+Documents are dealt into groups: each group asks every part once for what it has, and its
+probabilities are added up where its texts are.
 """
 
 from __future__ import annotations
@@ -22,13 +24,9 @@ from delayscope.llm.pieces import text_slices
 from delayscope.llm.staging import settled
 
 _PRIOR = 60  # bytes of average text that each document is taken to start with, so that short ones aren't judged by chance
-_PARTS = 512  # of the runs' hashes, at least
-_PART_BYTES = 64 << 20  # of trusted or judged text whose runs fill one part
+_PART_BYTES = 8 << 20  # of judged text for each part of the counts
 _GROUP_BYTES = 8 << 20  # of text that is judged at once
-_KEY_BITS = 48
-_NEW_WORD = 0.1  # share of words that are spelled
-# Weight, in words, of the shorter run's prediction after one word and after two: likeliest for text that wasn't counted.
-_BACK_OFF = (3000.0, 100.0)
+_SLICE_BYTES = 1 << 20  # of text that is split at once, which bounds the temporary arrays
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -55,12 +53,16 @@ def count_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("triple").agg(F.sum("n").alias("n")))
 
 
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and of 3 or more, if so many things were counted once to four times."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
+
+
 def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Interpolated modified Kneser-Ney: discounted counts along the last axis, and the lower order for the rest."""
-    n1, n2, n3, n4 = (int((counts == k).sum()) or 1 for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-    cut = discounts[np.minimum(counts, 3)]
+    cut = _discounts(*(int((counts == k).sum()) for k in (1, 2, 3, 4)))[np.minimum(counts, 3)]
     total = counts.sum(axis=-1, keepdims=True)
     seen = np.maximum(total, 1)
     rest = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / seen, 1.0)
@@ -95,16 +97,30 @@ class ByteModel:
 
 @dataclass(frozen=True)
 class Words:
-    """Words of texts laid end to end, each with the marks and spaces before it; a text's edge is its first word."""
+    """Words of texts laid end to end, each with the marks and spaces before it, and their hashes.
+
+    The edge that a text starts with is no word, but the first word follows it.
+    """
+
+    text: np.ndarray  # the number of each word's text
+    word: np.ndarray
+    before: np.ndarray  # the word before it
+    pair: np.ndarray  # both
+    spelled: np.ndarray  # log probability of its bytes
 
-    data: np.ndarray
-    ends: np.ndarray  # of each word in ``data``
-    first: np.ndarray  # each text's edge among the words
-    runs: np.ndarray  # hashes of the runs of one, two and three words that end with each word
 
+def split_words(texts: list[bytes], spelling: ByteModel | None = None) -> Words:
+    """Words of ``texts``, which start with their edges; taken a slice at a time."""
+    parts, start, size = [], 0, 0
+    for k, text in enumerate(texts):
+        size += len(text)
+        if size >= _SLICE_BYTES or k == len(texts) - 1:
+            parts.append(_split(texts[start : k + 1], start, spelling))
+            start, size = k + 1, 0
+    return Words(*(np.concatenate(c) for c in zip(*parts)))
 
-def split_words(texts: list[bytes]) -> Words:
-    """Words of ``texts``, which start with their edges."""
+
+def _split(texts: list[bytes], number: int, spelling: ByteModel | None) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_ends = np.cumsum([len(t) for t in texts])
     text_starts = np.concatenate(([0], text_ends[:-1]))
@@ -115,18 +131,17 @@ def split_words(texts: list[bytes]) -> Words:
     ends = np.flatnonzero(stop)
     starts = np.concatenate(([0], ends[:-1]))
     # A polynomial of each word's bytes, from sums over the bytes before its start and its end.
-    with np.errstate(over="ignore"):
-        powers = _powers(_FACTOR, len(data))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])))
-        word = _mixed((sums[ends] - sums[starts]) * _powers(pow(_FACTOR, -1, 1 << 64), len(data))[starts])
-        first = np.searchsorted(starts, text_starts)
-        before = np.roll(word, 1)
-        before[first] = word[first]
-        pair = _mixed(before * np.uint64(3) + word)
-        before = np.roll(pair, 1)
-        before[first] = pair[first]
-        three = _mixed(before * np.uint64(5) + word)
-    return Words(data, ends, first, np.stack([word, pair, three]) >> np.uint64(64 - _KEY_BITS))
+    powers = _powers(_FACTOR, len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])))
+    word = _mixed((sums[ends] - sums[starts]) * _powers(pow(_FACTOR, -1, 1 << 64), len(data))[starts])
+    before = np.roll(word, 1)
+    real = np.ones(len(word), bool)
+    real[np.searchsorted(starts, text_starts)] = False
+    text = number + np.cumsum(~real) - 1
+    log_p = np.zeros(len(word)) if spelling is None else np.diff(spelling.spelled(data)[ends], prepend=0.0)
+    pair = _mixed(before * np.uint64(3) + word)
+    # 63 bits fit into Spark's longs without a sign.
+    return text[real], *(c[real] >> np.uint64(1) for c in (word, before, pair)), log_p[real]
 
 
 _POWERS: dict[int, np.ndarray] = {}
@@ -158,23 +173,28 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
-def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
-    """The part and place of each stretch of sorted keys that belongs to one part."""
-    width = -(-(1 << _KEY_BITS) // parts)
-    cuts = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) * np.uint64(width)).tolist()
-    return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Sorted keys in the order of their parts, and where each part is."""
+    part = keys % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64)).tolist()
+    return keys[order], [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
-def _steps(keys: np.ndarray) -> bytes:
-    return _packed(np.diff(keys, prepend=np.uint64(0)))
+_FACTS = ["total", "once", "twice", "often", "follows"]
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``facts`` tells how often a pair or, by ``total``, a word that another follows was seen; for a word also how many
+    different words follow it once, twice and more often, and how many it follows."""
+
     spelling: ByteModel
-    runs: DataFrame  # (part, keys, counts), several rows for each part
-    words: int
-    parts: int
+    facts: DataFrame
+    pair_discounts: np.ndarray
+    word_discounts: np.ndarray
+    pairs: int  # different ones
+    spelled: float  # share of the predictions by words alone that is left to spelling
     trusted: DataFrame  # (id)
 
 
@@ -182,65 +202,90 @@ def _bytes(docs: DataFrame, text_col: str) -> int:
     return docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
 
 
+def _times(df: DataFrame, column: str) -> list[int]:
+    """How many rows have 1, 2, 3 and 4 in the column, and how many are 3 or more."""
+    is_ = [F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]
+    return list(df.agg(*is_, F.count_if(F.col(column) >= 3)).first())
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """A model of the texts of ``docs`` whose ids are in ``trusted``; without any, all texts are as likely."""
+    """A model of the texts of ``docs`` whose ids are in ``trusted``; without any, it only knows that all bytes are as likely."""
     ids = trusted.select(F.col(id_col).alias("id"))
     own = settled(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
                   .join(ids.hint("merge"), "id", "left_semi").select("text"), "trusted")
     table = count_triples(own).toArrow()
-    parts = max(_PARTS, _bytes(docs, text_col) // _PART_BYTES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _GROUP_BYTES):
             words = split_words(_texts(batch.column(0)))
-            keys, n = np.unique(words.runs, return_counts=True)
-            rows = [(part, _steps(keys[at]), _packed(n[at]), words.runs.shape[1] if k == 0 else 0)
-                    for k, (part, at) in enumerate(_dealt(keys, parts))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.int64()))],
-                                             ["part", "keys", "counts", "words"])
-
-    runs = settled(own.mapInArrow(count, "part int, keys binary, counts binary, words long"), "runs")
-    words = runs.agg(F.sum("words")).first()[0] or 0
-    return QualityModel(ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy()),
-                        runs.drop("words"), words, parts, ids)
-
-
-def _log_p(words: Words, counts: np.ndarray, total: int, spelling: ByteModel) -> np.ndarray:
-    """Log probability of each word after the two before it; ``counts`` are those of its runs in trusted text."""
-    sums = spelling.spelled(words.data)
-    spelled = np.diff(sums[words.ends], prepend=0.0)
-    if not total:
-        return spelled
-    with np.errstate(divide="ignore"):
-        p = np.logaddexp(np.log(counts[0] * ((1 - _NEW_WORD) / total)), spelled + np.log(_NEW_WORD))
-        for shorter, weight in enumerate(_BACK_OFF):
-            seen = np.roll(counts[shorter], 1) + weight
-            p = np.logaddexp(np.log(counts[shorter + 1] / seen), p + np.log(weight / seen))
-    return p
-
-
-def _own_counts(runs: np.ndarray, text: np.ndarray, mine: np.ndarray) -> np.ndarray:
-    """How often the text of each word has the word's runs, for the words in ``mine``; 0 for others.  ``runs`` are small numbers."""
-    own = np.zeros(runs.shape, np.int64)
-    for k, row in enumerate(runs):
-        _, at, n = np.unique((text[mine] << 32) | row[mine], return_inverse=True, return_counts=True)
-        own[k, mine] = n[at]
-    return own
+            pair, at, n = np.unique(words.pair, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.astype(np.int64)) for c in (pair, words.before[at], words.word[at], n)],
+                ["key", "before", "word", "n"])
+
+    pairs = settled(own.mapInArrow(count, "key long, before long, word long, n long")
+                    .groupBy("key", "before", "word").agg(F.sum("n").alias("total")), "word-pairs")
+    times = [F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2), F.count_if(F.col("total") >= 3)]
+    zero = F.lit(0).cast("long")
+    leads = pairs.groupBy(F.col("before").alias("key")).agg(
+        F.sum("total").alias("total"), *(t.alias(n) for t, n in zip(times, _FACTS[1:]))).withColumn("follows", zero)
+    ends = pairs.groupBy(F.col("word").alias("key")).agg(F.count("*").alias("follows")).select(
+        "key", *(zero.alias(n) for n in _FACTS[:4]), "follows")
+    words = settled(leads.unionByName(ends).groupBy("key").agg(*(F.sum(n).alias(n) for n in _FACTS)), "words")
+
+    pair_discounts = _discounts(*_times(pairs, "total")[:4])
+    followed = _times(words, "follows")
+    word_discounts = _discounts(*followed[:4])
+    different = words.agg(F.sum("follows")).first()[0] or 0
+    left = float(np.dot(word_discounts[1:], [followed[0], followed[1], followed[4]])) / different if different else 1.0
+    facts = words.unionByName(pairs.select("key", "total", *(zero.alias(n) for n in _FACTS[1:])))
+    return QualityModel(ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy()), facts,
+                        pair_discounts, word_discounts, different, left, ids)
+
+
+def _without_own(words: Words, at: dict[str, np.ndarray], facts: np.ndarray, known: np.ndarray,
+                 discounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The counts that each word is judged by, less those of its own text if that is a trusted one.
+
+    ``at`` are the places of each word, the one before and the pair in ``facts``.
+    """
+    pair, total = facts[0, at["pair"]], facts[0, at["before"]]
+    spare = discounts[1:] @ facts[1:4, at["before"]]
+    follows = facts[4, at["word"]]
+    mine = known[words.text]
+    if mine.any():
+        text = words.text[mine] << 32
+        _, first, place, n = np.unique(text | at["pair"][mine], return_index=True, return_inverse=True, return_counts=True)
+        before, after = pair[mine][first], np.maximum(pair[mine][first] - n, 0)
+
+        def per_text(name: str, weights: np.ndarray) -> np.ndarray:
+            _, group = np.unique(text | at[name][mine], return_inverse=True)
+            return np.bincount(group[first], weights, group.max() + 1)[group]
+
+        cut = discounts[np.minimum(before, 3)] - discounts[np.minimum(after, 3)]
+        pair, total, spare, follows = pair.copy(), total.copy(), spare.copy(), follows.copy()
+        pair[mine] = after[place]
+        total[mine] = np.maximum(total[mine] - per_text("before", n), 0)
+        spare[mine] = np.maximum(spare[mine] - per_text("before", cut), 0)
+        follows[mine] = np.maximum(follows[mine] - per_text("word", after == 0), 0)
+    return pair, total, spare, follows
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", id_col: str = "doc_id",
                   with_text: bool = True) -> DataFrame:
     """The rows of ``docs`` with ``perplexity`` (of a byte), which replaces a column of that name; a null text is empty.
 
-    A trusted document is judged by the runs of the others, as documents that the model hasn't seen are.
+    A trusted document is judged by the counts of the others, as documents that the model hasn't seen are.
     ``docs`` is read twice and must give the same rows.  Without ``with_text``, the text column is left out.
     """
     kept = [c for c in docs.columns if c not in ("perplexity", text_col)]
     texts_too = [F.col(text_col).cast("string").alias(text_col)] * with_text
     schema = docs.select(*texts_too, *kept, F.lit(0.0).alias("__log_p"), F.lit(0).cast("long").alias("__bytes"),
                          F.lit(None).cast("boolean").alias("__trusted")).schema
-    groups = 1 + _bytes(docs, text_col) // _GROUP_BYTES
-    spelling, total, parts = docs.sparkSession.sparkContext.broadcast(model.spelling), model.words, model.parts
+    size = _bytes(docs, text_col)
+    groups, parts = 1 + size // _GROUP_BYTES, 1 + size // _PART_BYTES
+    spelling = docs.sparkSession.sparkContext.broadcast(model.spelling)
+    pair_discounts, word_discounts, different, left = model.pair_discounts, model.word_discounts, model.pairs, model.spelled
 
     def group(name: Column, other: Column) -> Column:
         return F.pmod(F.xxhash64(F.coalesce(name, other)), F.lit(groups)).cast("int").alias("__group")
@@ -248,25 +293,29 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     text, name = F.col(text_col).cast("string"), F.col(id_col).cast("string")
     dealt = docs.select(group(name, text), text.alias("__text"), name.alias("__id"), *kept)
 
+    def keys_of(words: Words) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        return _dealt(np.unique(np.concatenate([words.word, words.before, words.pair])), parts)
+
     def ask(table: pa.Table) -> pa.Table:
-        keys = np.unique(split_words(_texts(table["__text"].combine_chunks())).runs)
-        rows = [(table["__group"][0].as_py(), part, _steps(keys[at])) for part, at in _dealt(keys, parts)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary()))], ["group", "part", "keys"])
+        keys, places = keys_of(split_words(_texts(table["__text"].combine_chunks())))
+        rows = [(part, _packed(np.diff(keys[at], prepend=np.uint64(0)))) for part, at in places]
+        return pa.table([pa.array([table["__group"][0].as_py()] * len(rows), pa.int32()), pa.array([r[0] for r in rows], pa.int32()),
+                         pa.array([r[1] for r in rows], pa.binary())], ["group", "part", "keys"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(k)) for k in known["keys"].to_pylist()]
-        keys, place = np.unique(np.concatenate([*keys, np.array([1 << 63], np.uint64)]), return_inverse=True)
-        counts = np.concatenate([*(_unpacked(c) for c in known["counts"].to_pylist()), np.zeros(1, np.uint64)])
-        counts = np.bincount(place, counts).astype(np.uint64)
+        known = known.sort_by("key")
+        keys = np.append(known["key"].to_numpy(), np.int64((1 << 63) - 1)).astype(np.uint64)
+        facts = np.stack([np.append(known[n].to_numpy(), 0) for n in _FACTS])
         found = []
         for wanted in asked["keys"]:
             wanted = np.cumsum(_unpacked(wanted.as_py()))
             at = np.searchsorted(keys, wanted)
-            found.append(_packed(np.where(keys[at] == wanted, counts[at], np.uint64(0))))
+            found.append(_packed(np.where(keys[at] == wanted, facts[:, at], 0).ravel()))
         return pa.table([asked["group"], asked["part"], pa.array(found, pa.binary())], ["group", "part", "data"])
 
     asked = dealt.select("__group", "__text").groupBy("__group").applyInArrow(ask, "group int, part int, keys binary")
-    answers = settled(asked.groupBy("part").cogroup(model.runs.groupBy("part"))
+    facts = model.facts.select(F.expr(f"cast(key % {parts} as int)").alias("part"), "key", *_FACTS)
+    answers = settled(asked.groupBy("part").cogroup(facts.groupBy("part"))
                       .applyInArrow(answer, "group int, part int, data binary"), "answers")
     ids = model.trusted.select(F.col("id").cast("string").alias("id")).where("id IS NOT NULL")
     marks = ids.select(group(F.col("id"), F.lit("")).alias("group"), F.lit(-1).alias("part"), F.col("id").cast("binary").alias("data"))
@@ -280,18 +329,25 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
             return result(table, [], [], [])
         told = sorted(zip(told["part"].to_pylist(), told["data"].to_pylist()))
         trusted = {d.decode() for p, d in told if p < 0}
-        counts = np.concatenate([_unpacked(d) for p, d in told if p >= 0]).astype(np.int64)
         texts = _texts(table["__text"].combine_chunks())
-        words = split_words(texts)
-        keys = np.unique(words.runs)
-        at = np.searchsorted(keys, words.runs)
-        size = np.diff(words.first, append=len(words.ends))
         known = np.array([i in trusted for i in table["__id"].to_pylist()])
-        mine = np.repeat(known, size)
-        counts = np.maximum(counts[at] - _own_counts(at, np.repeat(np.arange(len(texts)), size), mine), 0)
-        p = _log_p(words, counts, total, spelling.value)
-        p[words.first] = 0
-        return result(table, np.add.reduceat(p, words.first), [len(t) - 2 for t in texts], known)
+        length = [len(t) - 2 for t in texts]
+        words = split_words(texts, spelling.value)
+        if not len(words.text):
+            return result(table, [0.0] * len(texts), length, known)
+        facts = np.concatenate([_unpacked(d).astype(np.int64).reshape(len(_FACTS), -1) for p, d in told if p >= 0], axis=1)
+        keys, _ = keys_of(words)
+        order = np.argsort(keys)
+        keys, facts = keys[order], facts[:, order]
+        at = {n: np.searchsorted(keys, getattr(words, n)) for n in ("word", "before", "pair")}
+        pair, total, spare, follows = _without_own(words, at, facts, known, pair_discounts)
+        # Discounted counts first, and what was taken off them for the prediction from less.
+        alone = (follows - word_discounts[np.minimum(follows, 3).astype(int)]) / max(1, different) + left * np.exp(words.spelled)
+        seen = np.maximum(total, 1)
+        p = (pair - pair_discounts[np.minimum(pair, 3)]) / seen + np.where(total > 0, np.minimum(spare / seen, 1), 1.0) * alone
+        # Long odd words can be less likely than the least number; their bytes still tell how much.
+        log_p = np.where(p > 1e-290, np.log(np.maximum(p, 1e-290)), words.spelled)
+        return result(table, np.bincount(words.text, log_p, len(texts)), length, known)
 
     judged = settled(dealt.groupBy("__group").cogroup(answers.unionByName(marks).groupBy("group")).applyInArrow(judge, schema), "judged")
     average = judged.where("__trusted").agg(F.sum("__log_p") / F.nullif(F.sum("__bytes"), F.lit(0))).first()[0]
@@ -308,7 +364,8 @@ def quality_limits(scored: DataFrame, trusted: DataFrame, share: float = 0.995,
 
 
 def judge_quality(scored: DataFrame, limits: DataFrame, lang_col: str = "lang") -> DataFrame:
-    """Add ``max_perplexity`` and ``keep``; a language without trusted documents has no limit and is kept."""
+    """Add ``max_perplexity`` and ``keep``, which replace columns of those names; a language without trusted documents has no limit and is kept."""
     named = limits.select(F.col(lang_col).alias("__lang"), "max_perplexity")
+    scored = scored.drop("max_perplexity", "keep")
     return (scored.join(named, scored[lang_col].eqNullSafe(F.col("__lang")), "left").drop("__lang")
             .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))))

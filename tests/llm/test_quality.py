@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 
@@ -43,3 +45,49 @@ def test_ordinary_words_in_senseless_order_are_less_likely(spark):
     scored = score_quality(docs, fit_quality(docs, trusted))
     kept = {r.doc_id for r in judge_quality(scored, quality_limits(scored, trusted)).where("keep").collect()}
     assert len([k for k in range(400) if k in kept]) > 390 and not [k for k in range(400, 500) if k in kept]
+
+
+def discounts(counts):
+    n1, n2, n3, n4 = (max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    values = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return [0, *(min(max(v, 0.1), k + 1) for k, v in enumerate(values))]
+
+
+def test_perplexities_equal_a_plain_kneser_ney_model(spark):
+    rng = random.Random(8)
+    word = lambda: rng.choice(["ka", "li", "do", "serä", "un", "mo", "ta"]) * rng.randrange(1, 4)
+    texts = {k: " ".join(word() for _ in range(rng.randrange(1, 40))) for k in range(90)} | {100: "", 101: "zzz new, words! "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    trusted = set(range(60))
+    model = fit_quality(docs, docs.where("doc_id < 60").select("doc_id"))
+    got = {r.doc_id: r.perplexity for r in score_quality(docs, model).collect()}
+
+    def pairs(text):
+        """Words with the marks before them, each after the one before; the text's edge comes first."""
+        words = ["\n\n", *re.findall(r"\W*\w+|\W+$", text)]
+        return list(zip(words, words[1:]))
+
+    all_pairs = Counter(p for k in trusted for p in pairs(texts[k]))
+    first, second = discounts(all_pairs.values()), discounts(Counter(w for _, w in all_pairs).values())
+    followers = Counter(w for _, w in all_pairs)
+    left = sum(second[min(n, 3)] for n in followers.values()) / len(all_pairs)
+    log_p = {}
+    for k, text in texts.items():
+        own = Counter(pairs(text)) if k in trusted else Counter()
+        rest = {p: n - own[p] for p, n in all_pairs.items() if n > own[p]}
+        spelled, at, total = model.spelling.spelled(np.frombuffer(b"\n\n" + text.encode(), np.uint8)), 2, 0.0
+        for before, w in pairs(text):
+            p_spelled = np.exp(spelled[at + len(w.encode())] - spelled[at])
+            at += len(w.encode())
+            follows = sum(b == w for _, b in rest)
+            alone = (follows - second[min(follows, 3)]) / len(all_pairs) + left * p_spelled
+            after = [n for (a, _), n in rest.items() if a == before]
+            n = rest.get((before, w), 0)
+            spare = sum(first[min(c, 3)] for c in after) / sum(after) if after else 1
+            total += np.log((n - first[min(n, 3)]) / max(1, sum(after)) + spare * alone)
+        log_p[k] = total
+    size = {k: len(t.encode()) for k, t in texts.items()}
+    prior = 60 * sum(log_p[k] for k in trusted) / sum(size[k] for k in trusted)
+    for k in texts:
+        assert np.isclose(got[k], np.exp(-(log_p[k] + prior) / (size[k] + 60)), rtol=1e-6), (k, texts[k])
