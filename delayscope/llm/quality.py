@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.pieces import text_slices
-from delayscope.llm.staging import settled
+from delayscope.llm.staging import Workspace, settled
 
 _PRIOR = 60  # bytes of average text that each document is taken to start with, so that short ones aren't judged by chance
 _PART_BYTES = 8 << 20  # of judged text for each part of the counts
 _GROUP_BYTES = 8 << 20  # of text that is judged at once
+_UNUSED_BITS = 16  # of 64-bit hashes; the rest tells words and pairs apart, and travels
 _SLICE_BYTES = 1 << 20  # of text that is split at once, which bounds the temporary arrays
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 _FACTOR = 0x9E3779B97F4A7C15
@@ -140,8 +141,7 @@ def _split(texts: list[bytes], number: int, spelling: ByteModel | None) -> tuple
     text = number + np.cumsum(~real) - 1
     log_p = np.zeros(len(word)) if spelling is None else np.diff(spelling.spelled(data)[ends], prepend=0.0)
     pair = _mixed(before * np.uint64(3) + word)
-    # 63 bits fit into Spark's longs without a sign.
-    return text[real], *(c[real] >> np.uint64(1) for c in (word, before, pair)), log_p[real]
+    return text[real], *(c[real] >> np.uint64(_UNUSED_BITS) for c in (word, before, pair)), log_p[real]
 
 
 _POWERS: dict[int, np.ndarray] = {}
@@ -211,7 +211,8 @@ def _times(df: DataFrame, column: str) -> list[int]:
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """A model of the texts of ``docs`` whose ids are in ``trusted``; without any, it only knows that all bytes are as likely."""
     ids = trusted.select(F.col(id_col).alias("id"))
-    own = settled(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    work = Workspace(docs.sparkSession, "quality-model")
+    own = work.settled(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
                   .join(ids.hint("merge"), "id", "left_semi").select("text"), "trusted")
     table = count_triples(own).toArrow()
 
@@ -223,7 +224,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
                 [pa.array(c.astype(np.int64)) for c in (pair, words.before[at], words.word[at], n)],
                 ["key", "before", "word", "n"])
 
-    pairs = settled(own.mapInArrow(count, "key long, before long, word long, n long")
+    pairs = work.settled(own.mapInArrow(count, "key long, before long, word long, n long")
                     .groupBy("key", "before", "word").agg(F.sum("n").alias("total")), "word-pairs")
     times = [F.count_if(F.col("total") == 1), F.count_if(F.col("total") == 2), F.count_if(F.col("total") >= 3)]
     zero = F.lit(0).cast("long")
@@ -231,14 +232,15 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         F.sum("total").alias("total"), *(t.alias(n) for t, n in zip(times, _FACTS[1:]))).withColumn("follows", zero)
     ends = pairs.groupBy(F.col("word").alias("key")).agg(F.count("*").alias("follows")).select(
         "key", *(zero.alias(n) for n in _FACTS[:4]), "follows")
-    words = settled(leads.unionByName(ends).groupBy("key").agg(*(F.sum(n).alias(n) for n in _FACTS)), "words")
+    words = work.settled(leads.unionByName(ends).groupBy("key").agg(*(F.sum(n).alias(n) for n in _FACTS)), "words")
 
     pair_discounts = _discounts(*_times(pairs, "total")[:4])
     followed = _times(words, "follows")
     word_discounts = _discounts(*followed[:4])
     different = words.agg(F.sum("follows")).first()[0] or 0
     left = float(np.dot(word_discounts[1:], [followed[0], followed[1], followed[4]])) / different if different else 1.0
-    facts = words.unionByName(pairs.select("key", "total", *(zero.alias(n) for n in _FACTS[1:])))
+    facts = settled(words.unionByName(pairs.select("key", "total", *(zero.alias(n) for n in _FACTS[1:]))), "word-counts")
+    work.clear()
     return QualityModel(ByteModel(table["triple"].to_numpy().astype(np.int64), table["n"].to_numpy()), facts,
                         pair_discounts, word_discounts, different, left, ids)
 
@@ -315,7 +317,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     asked = dealt.select("__group", "__text").groupBy("__group").applyInArrow(ask, "group int, part int, keys binary")
     facts = model.facts.select(F.expr(f"cast(key % {parts} as int)").alias("part"), "key", *_FACTS)
-    answers = settled(asked.groupBy("part").cogroup(facts.groupBy("part"))
+    work = Workspace(docs.sparkSession, "quality-answers")
+    answers = work.settled(asked.groupBy("part").cogroup(facts.groupBy("part"))
                       .applyInArrow(answer, "group int, part int, data binary"), "answers")
     ids = model.trusted.select(F.col("id").cast("string").alias("id")).where("id IS NOT NULL")
     marks = ids.select(group(F.col("id"), F.lit("")).alias("group"), F.lit(-1).alias("part"), F.col("id").cast("binary").alias("data"))
@@ -350,6 +353,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
         return result(table, np.bincount(words.text, log_p, len(texts)), length, known)
 
     judged = settled(dealt.groupBy("__group").cogroup(answers.unionByName(marks).groupBy("group")).applyInArrow(judge, schema), "judged")
+    work.clear()
     average = judged.where("__trusted").agg(F.sum("__log_p") / F.nullif(F.sum("__bytes"), F.lit(0))).first()[0]
     prior = _PRIOR * (model.spelling.mean if average is None else average)
     return judged.select(*(c for c in docs.columns if c in kept or with_text and c == text_col),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from delayscope.session import run_folder
 
@@ -16,8 +16,27 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     nothing reads them again.  The tables stay until the shared folder is
     cleared, because frames that read them may be used later.
     """
+    return _written(df, run_folder(df.sparkSession, name))
+
+
+class Workspace:
+    """A new folder for tables that only one step needs, which ``clear`` removes with all it holds."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder = spark, run_folder(spark, name)
+
+    def settled(self, df: DataFrame, name: str) -> DataFrame:
+        return _written(df, f"{self._folder}/{name}")
+
+    def clear(self) -> None:
+        """Call this once all that was made from the tables is written."""
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = run_folder(spark, name)
     before = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
