@@ -25,7 +25,7 @@ from delayscope.llm.staging import Workspace, settled
 
 _PRIOR = 60  # bytes of average text that each document is taken to start with, so that short ones aren't judged by chance
 _PART_BYTES = 8 << 20  # of judged text for each part of the counts
-_GROUP_BYTES = 8 << 20  # of text that is judged at once
+_GROUP_BYTES = 4 << 20  # of text that is judged at once
 _UNUSED_BITS = 16  # of 64-bit hashes; the rest tells words and pairs apart, and travels
 _SLICE_BYTES = 1 << 20  # of text that is split at once, which bounds the temporary arrays
 _IN_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
