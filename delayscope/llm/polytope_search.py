@@ -57,7 +57,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables:
 
     ``queries`` are rows of the same kind; a query doesn't find its own id.  A
     vector that is null, zero or holds a null, infinite or NaN takes no part.
-    All vectors must have one length.  More tables or probes find more of the
+    All vectors must have one length.  There are fewer than ``k`` rows only if there are fewer
+    other vectors.  More tables or probes find more of the
     true neighbours and compare more pairs.
     """
     usable = F.expr(f"{vector_col} IS NOT NULL AND exists({vector_col}, x -> x != 0) "
@@ -103,8 +104,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables:
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "id", "score"), columns)))
 
-    found = (rows.mapInArrow(hashed, "key long, id long, v array<double>, query boolean").groupBy("key")
-             .applyInArrow(search, "query_id long, id long, score double")
-             .groupBy("query_id", "id").agg(F.min("score").alias("score")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    def nearest(keyed: DataFrame) -> DataFrame:
+        found = keyed.groupBy("key").applyInArrow(search, "query_id long, id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+        return (found.groupBy("query_id", "id").agg(F.min("score").alias("score")).withColumn("rank", rank)
+                .where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score"))
+
+    near = settled(nearest(rows.mapInArrow(hashed, "key long, id long, v array<double>, query boolean")), "neighbours")
+
+    # Queries whose buckets held too few vectors meet all of them, a block at a time.
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = clean(queries).join(full, "id", "left_anti")
+    if short.isEmpty():
+        return near
+    blocks = 1 + count // _CHUNK
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    rest = nearest(base.select(block.cast("long").alias("key"), "id", "v", F.lit(False).alias("query")).unionByName(
+        short.select(everywhere.alias("key"), "id", "v", F.lit(True).alias("query"))))
+    return near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)

@@ -29,3 +29,16 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(100, [1.0, 0.0]), (3, [1.0, 0.1])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_vectors(table, table.where("vec_id = 100")).collect()] == [(100, 1, 3)]
     assert nearest_vectors(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_short_tables_give_all_candidates(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(30, 64)).tolist()
+    table = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    ten = table.where("vec_id < 10")
+    got = nearest_vectors(ten, ten, k=10).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(a, b) for a in range(10) for b in range(10) if a != b]
+    assert all(r.score == np.sqrt(((np.array(x[r.query_id]) - x[r.vec_id]) ** 2).sum()) for r in got)
+    monkeypatch.setattr("delayscope.llm.polytope_search._CHUNK", 7)
+    got = nearest_vectors(table, table, k=20, tables=1, probes=2).collect()
+    assert sorted((r.query_id, r.rank) for r in got) == [(q, k) for q in range(30) for k in range(1, 21)]
