@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.functions.timefns import utc_date
+from delayscope.functions.timefns import utc_date, utc_hour
 
 # log2 of the HLL sketch's register count.  At 14 the relative standard
 # error of a large group is about 0.8%, so a 5% bound is about six standard
@@ -49,6 +49,48 @@ def approx_daily_active_trips(trip_events: DataFrame, lg_k: int = HLL_LG_K) -> D
     )
 
 
+def daily_trip_sketches(trip_events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per (UTC date, route), a summary of the trips seen that can be stored and merged with others later."""
+    return (
+        trip_events.where(F.col("trip_id").isNotNull())
+        .groupBy(utc_date(F.col("event_time")).alias("event_date"), "route_id")
+        .agg(F.hll_sketch_agg(F.concat(F.lit("t"), F.col("trip_id")), lg_k).alias("trips"))
+    )
+
+
+def active_trips_of_period(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct trips per route over all dates of ``sketches``, without reading events again."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("trips"))
+    return sketches.groupBy("route_id").agg(F.countDistinct("event_date").alias("dates"), merged.alias("active_trips"))
+
+
+def delay_subtotals(valid_events: DataFrame) -> DataFrame:
+    """Events and mean delay by route, ISO weekday and UTC hour, with every subtotal.
+
+    NULL stands for all values of a column.  Events are summed to the finest level first, so only
+    those few rows are repeated for the subtotals.
+    """
+    finest = valid_events.groupBy(
+        "route_id", (F.weekday(utc_date(F.col("event_time"))) + 1).alias("iso_weekday"),
+        utc_hour(F.col("event_time")).alias("hour_of_day"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("delay_seconds").alias("total"))
+    return finest.cube("route_id", "iso_weekday", "hour_of_day").agg(
+        F.sum("n").alias("event_count"), (F.sum("total") / F.sum("n")).alias("avg_delay_seconds"))
+
+
+def reporting_gaps(events: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Times longer than ``gap_minutes`` during which a route that reported before and after was silent.
+
+    Events no farther apart than that form sessions, which combine before the shuffle; gaps lie between them.
+    """
+    sessions = events.where("route_id IS NOT NULL AND event_time IS NOT NULL").groupBy(
+        "route_id", F.session_window("event_time", f"{gap_minutes} minutes").alias("s")).agg(F.max("event_time").alias("last"))
+    following = F.lead("s.start").over(Window.partitionBy("route_id").orderBy("s.start"))
+    silent = F.unix_seconds("silent_until") - F.unix_seconds("silent_from")
+    return sessions.select("route_id", F.col("last").alias("silent_from"), following.alias("silent_until")).where(
+        "silent_until IS NOT NULL").withColumn("silent_seconds", silent)
+
+
 def approx_route_delay_quantiles(valid_events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and approximate median and 90th percentile delay per (UTC date, route)."""
     q = F.percentile_approx("delay_seconds", [0.5, 0.9], accuracy)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.functions.jsonfns import encode_json
+from delayscope.functions.timefns import look_back_start
 from delayscope.operators import (
     audits,
     delays,
@@ -519,3 +520,24 @@ def route_delay_shift(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per date of the warehouse table, missing, repeated, conflicting, unnamed and unknown entries."""
     return audits.warehouse_quality_report(_daily(spark, folder), _routes(spark, folder))
+
+
+# --- coverage and subtotals --------------------------------------------------
+
+def delay_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean event delay by route, weekday and hour, with every subtotal."""
+    return stats.delay_subtotals(_valid_events(spark, folder))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Times longer than an hour during which a route sent nothing."""
+    return stats.reporting_gaps(_updates(spark, folder, dedupe=False), gap_minutes=60)
+
+
+def period_active_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct trips per route over the last seven days, from stored daily summaries."""
+    location = run_folder(spark, "trip-sketches")
+    events = messages.trip_events(_updates(spark, folder, dedupe=False))
+    stats.daily_trip_sketches(events).write.partitionBy("event_date").parquet(location)
+    recent = F.col("event_date") >= F.lit(look_back_start(AS_OF, 7))
+    return stats.active_trips_of_period(spark.read.parquet(location).where(recent))

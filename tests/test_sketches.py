@@ -28,6 +28,16 @@ def test_active_trips_within_five_percent(spark, folder):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in approx)
 
 
+def test_trips_of_a_period_within_five_percent(spark, folder):
+    seen = defaultdict(set)
+    for r in landed_queries.parse_update_messages(spark, folder).where(
+            "event_type = 'trip_update' AND trip_id IS NOT NULL AND event_time >= DATE'2025-02-23'").collect():
+        seen[r.route_id].add(r.trip_id)
+    approx = {r.route_id: r.active_trips for r in landed_queries.period_active_trips(spark, folder).collect()}
+    assert set(approx) == set(seen)
+    assert all(abs(approx[k] - len(seen[k])) <= max(0.5, 0.05 * len(seen[k])) for k in approx)
+
+
 def test_quantiles_within_rank_bound(spark, folder):
     delays = defaultdict(list)
     for r in landed_queries.valid_delay_events(spark, folder).collect():
