@@ -4,6 +4,9 @@ A word is a set of rows (word, position, token), each with its follower's place
 token.  A recursive query joins neighbouring tokens with the merge table and
 contracts each word's leftmost pair of least rank until no word has a pair to merge.  Decoding joins ids with their
 bytes and concatenates them in order.
+
+A very long word is merged in overlapping chunks.  Ids are the word's own if every two neighbours among
+them are what merging yields for the two alone, so chunks can be joined at any token that both have.
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ from pyspark.sql.types import ArrayType, IntegerType
 from delayscope.llm.pieces import SPLIT_PATTERN, Memo, text_slices
 
 _STEPS = 48  # merges of a word in one query; longer words go on in the next, which bounds the rows kept
-_WORDS = 20_000  # words in one query
+_QUERY_BYTES = 200_000  # of words in one query
+_LONG = 2_000  # bytes of a word that is merged in chunks
+_OVERLAP = 128
+_STRIDES = (256, 360, 1001)  # between chunks; a repeated pattern may be out of step with one, hardly with all
 _MERGE = f"""
 WITH RECURSIVE merged(word, pos, next, token, follower, step) AS (
     SELECT word, pos, pos + 1, token, follower, 0 FROM tokens
@@ -62,6 +68,8 @@ class RelationalBpe:
         # Bytes are held as the characters of the same number, since the pieces of a character aren't text.
         self._load("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()),
                                            "piece": pa.array([t.decode("latin-1") for t in self.ranks])}))
+        self._lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self._lengths[list(self.ranks.values())] = [len(t) for t in self.ranks]
         self._bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
         self._words = Memo(self._encode_words, 700_000)
@@ -79,7 +87,38 @@ class RelationalBpe:
         return [b"".join(map(get, words)) for words in split]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [ids for k in range(0, len(words), _WORDS) for ids in self._merge([w.encode() for w in words[k : k + _WORDS]])]
+        coded = [w.encode() for w in words]
+        out = self._merge_all([w if len(w) <= _LONG else b"" for w in coded])
+        return [self._encode_long(w) if len(w) > _LONG else ids for w, ids in zip(coded, out)]
+
+    def _encode_long(self, word: bytes) -> bytes:
+        for stride in _STRIDES:
+            chunks = [word[k : k + stride + _OVERLAP] for k in range(0, len(word) - _OVERLAP, stride)]
+            joined = self._join(self._merge_all(chunks), stride)
+            if joined is not None:
+                return joined
+        return self._merge([word])[0]
+
+    def _join(self, chunks: list[bytes], stride: int) -> bytes | None:
+        """Ids of a word from those of its chunks; None if two neighbours have no token in common."""
+        out, last, last_ends, start = [], np.zeros(0, "<u4"), np.zeros(0, np.int64), 0
+        for k, chunk in enumerate(chunks):
+            ids = np.frombuffer(chunk, "<u4")
+            ends = (np.cumsum(self._lengths[ids]) + k * stride) << 32 | ids
+            if k:
+                _, left, right = np.intersect1d(last_ends, ends, assume_unique=True, return_indices=True)
+                if not len(left):
+                    return None
+                middle = len(left) // 2
+                out.append(last[start : left[middle] + 1])
+                start = right[middle] + 1
+            last, last_ends = ids, ends
+        return b"".join(part.tobytes() for part in [*out, last[start:]])
+
+    def _merge_all(self, words: list[bytes]) -> list[bytes]:
+        query = np.cumsum([len(w) for w in words]) // _QUERY_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(query)) + 1).tolist(), len(words)]
+        return [ids for a, b in zip(cuts, cuts[1:]) for ids in self._merge(words[a:b])]
 
     def _merge(self, words: list[bytes]) -> list[bytes]:
         out: list[bytes] = [b""] * len(words)
@@ -135,8 +174,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", d
     """The rows of ``docs`` with ``token_ids`` (array of int) in place of the text, or beside it ``decoded`` bytes.
 
     Special tokens in a text are ordinary text; a null text is empty.  A column
-    that has a result's name is replaced.  A single word's cost grows with the
-    square of its length, as each merge passes over it.
+    that has a result's name is replaced.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())

@@ -57,7 +57,7 @@ def _rows_of_blocks(sized: DataFrame, buckets: int) -> DataFrame:
 
 
 def _schedule(sources: DataFrame, repeats: int) -> DataFrame:
-    """How often the mix takes each block: (source, block, times)."""
+    """The slots in which the mix takes each block: (source, block, slots), ``repeats`` slots at most."""
     spark = sources.sparkSession
     upto = Window.orderBy("source")
     wanted = F.col("target") / F.col("block_size")
@@ -72,7 +72,7 @@ def _schedule(sources: DataFrame, repeats: int) -> DataFrame:
               .select("id", "s.source", "s.blocks")
               .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("id")) - 1))
     return (ranked.where(F.col("rank") < F.col("blocks") * repeats)
-            .groupBy("source", (F.col("rank") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times")))
+            .groupBy("source", (F.col("rank") % F.col("blocks")).alias("block")).agg(F.sort_array(F.collect_list("id")).alias("slots")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, id_col: str = "doc_id",
@@ -82,8 +82,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, id_col: s
     ``weights`` has (source, weight), a row for each source; a null source is one too.
     A source without a weight is left out of the mix.  Returns ``id_col``, ``size``
     (words), ``source_size``, ``target``, ``taken`` (words, repeats counted, at
-    most ``repeats`` times the size) and ``copies`` (how often the mix takes the
-    document's first word, for users who want whole documents).  Null and blank
+    most ``repeats`` times the size) and ``slots`` (places of the document's first
+    word in the mix, one for each time it is taken).  Null and blank
     texts have size 0.  Rows that repeat an id are documents of their own.
     """
     name = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))  # a null can't be joined
@@ -96,19 +96,32 @@ def mix_sources(docs: DataFrame, weights: DataFrame, repeats: int = 3, id_col: s
     sources = settled(source_targets(totals, repeats).withColumn("block_size", block_size), "targets")
     placed = settled(_rows_of_blocks(sized.withColumn("row", F.monotonically_increasing_id()),
                                      sized.count() // _BUCKET_ROWS + 1), "placed")
-    times = settled(_schedule(sources, repeats), "schedule")
+    schedule = settled(_schedule(sources, repeats), "schedule")
 
     first, last = F.expr("start div block_size"), F.expr("(start + size - 1) div block_size")
     cut = (placed.where("size > 0").join(sources.select("source", "block_size"), "source")
            .select("row", "source", "start", "size", "block_size", F.explode(F.sequence(first, last)).alias("block"))
            .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_size"))
                        - F.greatest("start", F.col("block") * F.col("block_size")))
-           .join(times, ["source", "block"])
-           .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"),
-                               F.sum(F.when(F.col("block") == first, F.col("times"))).alias("copies")))
+           .join(schedule, ["source", "block"])
+           .groupBy("row").agg(F.sum(F.col("words") * F.size("slots")).alias("taken"),
+                               F.max(F.when(F.col("block") == first, F.col("slots"))).alias("slots")))
     return (placed.join(cut, "row", "left").join(sources, "source", "left")
             .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies")))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("slots", F.array().cast("array<long>")).alias("slots")))
+
+
+def mix_documents(docs: DataFrame, weights: DataFrame, repeats: int = 3, text_col: str = "text",
+                  source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, in its order, so that any long stretch has its weights.
+
+    Each row is taken for itself, whatever ids repeat or are missing; texts without words are not taken.
+    """
+    rows = settled(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    slots = (mix_sources(rows, weights, repeats, "__row", text_col, source_col)
+             .where(F.size("slots") > 0).select("__row", F.col("slots").alias("__slots")))
+    return (rows.join(slots, "__row").withColumn("__slot", F.explode("__slots"))
+            .orderBy("__slot", "__row").select(docs.columns))
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[float, ...], source_col: str = "source") -> DataFrame:

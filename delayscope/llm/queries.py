@@ -36,7 +36,7 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
     docs = _table(spark, folder, "documents")
-    return mix_sources(docs, cycled_weights(docs, (5, 2, 1)))
+    return mix_sources(docs, cycled_weights(docs, (5, 2, 1))).drop("slots")
 
 
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from delayscope.llm.pieces import Memo, PieceCache, text_slices
 
 END = 0  # follows each document
-_ROUNDS = 4
 _LEAST = 12  # a rule must save more than it costs
-SHARD = ("part int, part_block int, doc_ids binary, doc_tokens binary, first_symbol int, "
+SHARD = ("part int, ids_before long, doc_ids binary, doc_tokens binary, first_symbol int, "
          "rules binary, lengths binary, symbols binary, n_ids long")
 
 
@@ -38,7 +37,7 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of a sequence and the rules, each a pair of earlier symbols; symbols count up from ``first_symbol``."""
     x, rules = ids.astype(np.int64), []
-    for _ in range(_ROUNDS):
+    while True:  # until no pair is frequent
         pairs = (x[:-1] << 32) | x[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -115,7 +114,8 @@ _LOADED: dict[int, tuple] = {}
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode all texts and write them as shards in ascending order of ``id_col``, each text followed by id 0.
 
-    ``path`` must not exist.  A null text has only its end id.  Other columns are not stored.
+    ``path`` must not exist.  A null text has only its end id.  A row without an id has no place in
+    the order and is left out.  Other columns are not stored.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -126,15 +126,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
         if key not in _LOADED:
             _LOADED[key] = _tokenizer(spec)
         encode, first_symbol = _LOADED[key]
-        for k, batch in enumerate(text_slices(batches)):
+        before = 0
+        for batch in text_slices(batches):
             end = np.array([END], "<u4").tobytes()
             ids = [i + end for i in encode([t or "" for t in batch.column(0).to_pylist()])]
             symbols, rules = compress(np.frombuffer(b"".join(ids), "<u4"), first_symbol)
             lengths = expansion_lengths(rules, first_symbol)[first_symbol:]
             counts = np.array([len(i) // 4 for i in ids], np.int64)
-            row = [batch.column(2)[0].as_py(), k, batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(),
+            row = [batch.column(2)[0].as_py(), before, batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(),
                    counts.tobytes(), first_symbol, rules.tobytes(), lengths.tobytes(), symbols.tobytes(), int(counts.sum())]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema)
+            before += int(counts.sum())
 
     names = [f.split()[0] for f in SHARD.split(", ")]
     schema = pa.schema([(n, {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[f.split()[1]])
@@ -149,9 +151,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian 32-bit) of each document."""
     shards = spark.read.schema(SHARD).parquet(path)
-    order = Window.orderBy("part", "part_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One narrow row for each shard of megabytes.
-    starts = shards.select("part", "part_block", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("shard_start"))
+    # One row for each part, of which there are as many as the writer had partitions; shards know their place inside.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (shards.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+              .select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("part_start")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +169,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     upto = at[k : k + 1001]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.frombuffer(row["doc_ids"], np.int64)[k : k + 1000]),
-                         pa.array(np.array(upto[:-1]) // 4 + row["shard_start"]),
+                         pa.array(np.array(upto[:-1]) // 4 + row["part_start"] + row["ids_before"]),
                          pa.array([data[a:b] for a, b in zip(upto, upto[1:])], pa.binary())], ["doc_id", "start", "ids"])
 
-    return (shards.join(F.broadcast(starts), ["part", "part_block"])
+    return (shards.join(F.broadcast(starts), "part")
             .mapInArrow(run, "doc_id long, start long, ids binary"))

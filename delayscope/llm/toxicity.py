@@ -31,9 +31,10 @@ _SWAP = -1.0  # log probability of writing a lookalike
 _REPEAT = -0.5  # of repeating a letter
 _LATIN = "a-zß-öø-ÿœ"
 _MARKS = re.escape("".join(LOOKALIKES))
+_CLOSING = "!|+("
 _BETWEEN = r"\s._*-"  # may separate the letters of a word
 _SPELLED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]|[{_MARKS}])(?:[{_BETWEEN}]{{1,3}}(?:[^\W\d_]|[{_MARKS}])){{3,}}(?![^\W_])")
-_DISGUISED = re.compile(rf"(?<![{_LATIN}{_MARKS}])(?=[{_LATIN}{_MARKS}]*(?:[{_MARKS}][{_LATIN}]|([{_LATIN}])\1\1))[{_LATIN}{_MARKS}]{{3,}}")
+_DISGUISED = re.compile(rf"(?<![{_LATIN}{_MARKS}])(?=[{_LATIN}{_MARKS}]*(?:[{_MARKS}][{_LATIN}]|[{_LATIN}][0-9@$]|([{_LATIN}])\1\1))[{_LATIN}{_MARKS}]{{3,}}")
 _SEPARATOR = re.compile(f"[{_BETWEEN}]")
 _LONG = re.compile(r"(.)\1{3,}")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -116,6 +117,7 @@ class Restorer:
         text = text.lower()
         found = set(_WORD.findall(text))
         hidden = {m.group() for m in _DISGUISED.finditer(text)}
+        hidden |= {w.rstrip(_CLOSING) for w in hidden}  # a mark at the end may be a letter or punctuation
         hidden |= {m.group() for m in _SPELLED.finditer(text) if _WORD.search(m.group())}
         self._known.learn(hidden)
         found.update(*(self._known[w].split() for w in hidden))
@@ -150,9 +152,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float =
     return weights
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 300,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000,
                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from at most ``rows`` labelled documents to weigh at most ``words`` words that mark toxic ones.
+    """Learn from at most ``rows`` labelled documents to weigh the words that mark toxic ones.
 
     Without labels of both kinds, every text scores the rate of toxic ones.
     """
@@ -178,11 +180,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words:
     clean, toxic = (total.clean, total.toxic) if total else (0, 0)
     if not clean or not toxic:
         return ToxicityModel(letters, {}, math.log((toxic + 0.5) / (clean + 0.5)))
-    # Words that toxic documents have more often than chance, by the evidence for that.
+    # Words that toxic documents have more often than chance: evidence beyond the logarithm of the
+    # number of words leaves about one that is there by luck.
     rate = toxic / (clean + toxic)
     evidence = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("clean")) * rate))
     marks = [r.word for r in counts.where(f"word != '' AND toxic > 2 AND toxic / {toxic} > 3 * clean / {clean}")
-             .orderBy(F.desc(evidence), "word").limit(words).collect()]
+             .where(evidence > math.log(counts.count())).orderBy("word").collect()]
     place = {w: k for k, w in enumerate(marks)}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,9 @@ def test_ids_equal_the_reference_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = ODD + ["".join(rng.choice(" \n\tab'sé1.\x1c\xa0　漢") for _ in range(40)) for _ in range(500)]
     texts += [" ".join(rng.choice(["the", "nation", "Orly,", "12.5", "unglich"]) for _ in range(60)) for _ in range(50)]
+    # Words far longer than a chunk: random, repeating, and of letters with several bytes.
+    texts += ["".join(rng.choices(letters, k=n)) for letters, n in (("etaoinshrdlu", 30_000), ("é漢字ab", 4_000), ("=-", 9_000))]
+    texts += ["a" * 20_000, "station" * 3_000, "the " + "-" * 10_001 + " end"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, token_ids string")
     with open(path, "rb") as file:
         ranks = RelationalBpe(file.read()).ranks

@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from delayscope.llm import mixture
-from delayscope.llm.mixture import cycled_weights, mix_sources
+from delayscope.llm.mixture import cycled_weights, mix_documents, mix_sources
 
 
 def filled(sizes, weights, repeats=3):
@@ -52,4 +53,20 @@ def test_a_small_source_meets_its_target_beside_a_huge_one(spark, monkeypatch):
     rows = [(k, "small", "w " * 10) for k in range(50)] + [(k, "huge", "w " * 20_000) for k in range(50, 150)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = [r for r in mix_sources(docs, cycled_weights(docs, (1,))).collect() if r.doc_id < 50]
-    assert abs(sum(r.taken for r in got) - 1500) <= 15 and all(r.copies for r in got)
+    assert abs(sum(r.taken for r in got) - 1500) <= 15 and all(r.slots for r in got)
+
+
+def test_documents_come_in_the_order_of_the_schedule(spark):
+    rows = [(k % 700, "abc"[k % 10 // 4], "w " * (1 + k % 7)) for k in range(3000)] + [(None, "a", "w w"), (1, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("size", F.lit("kept"))
+    got = mix_documents(docs, cycled_weights(docs, (5, 2, 1))).collect()
+    assert set(got[0].asDict()) == {"doc_id", "source", "text", "size"}
+    taken = Counter((r.doc_id, r.source, r.text) for r in got)
+    there = Counter(rows)
+    assert all(n <= 3 * there[row] for row, n in taken.items()) and (1, None, None) not in taken
+    # Every tenth of the mix has about the same share of each source's words.
+    words = lambda part: {s: sum(len(r.text.split()) for r in part if r.source == s) for s in "abc"}
+    whole, tenth = words(got), len(got) // 10
+    for k in range(10):
+        part = words(got[k * tenth : (k + 1) * tenth])
+        assert all(abs(part[s] / sum(part.values()) - whole[s] / sum(whole.values())) < 0.05 for s in "abc")

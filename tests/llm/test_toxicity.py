@@ -1,6 +1,6 @@
 import random
 
-from delayscope.llm.toxicity import fit_toxicity, letter_model, restore_word, score_toxicity
+from delayscope.llm.toxicity import Restorer, fit_toxicity, letter_model, restore_word, score_toxicity
 
 # Made-up documents; the insults are there to be found.
 INSULTS = ["idiot", "moron", "stupid"]
@@ -46,3 +46,13 @@ def test_spelled_and_stretched_words_are_found(spark):
     odd = ["a i d i o t", "1 d 1 0 t", "s c h e i ß e", "st" + "u" * 60 + "pid", "i.d.i.o.t", "sche1ße", "r i v e r", "1 3 5 7 0", "a r i v e r"]
     got = score_toxicity(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r.toxicity >= 0.5 for r in got] == [True] * 6 + [False] * 3
+
+
+def test_lookalikes_at_the_end_of_a_word_are_read(spark):
+    # Made-up documents with mild insults in disguise.
+    rng = random.Random(5)
+    plain = ["the", "river", "stone", "glass", "idiot", "ass", "asshole", "shit", "near", "tall"]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(plain, k=30))) for k in range(300)], "doc_id long, text string")
+    restorer = Restorer(letter_model(docs))
+    for disguised, word in {"idio7": "idiot", "a$$": "ass", "a55": "ass", "asshol3": "asshole", "shi7": "shit", "idio7!": "idiot"}.items():
+        assert word in restorer.words(f"the {disguised} near")
