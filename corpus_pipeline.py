@@ -9,10 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delayscope.llm.bpe import encode_documents
-from delayscope.llm.mixture import cycled_weights, mix_sources
+from delayscope.llm.mixture import cycled_weights, mix_documents
 from delayscope.llm.overlap_join import link_near_copies
 from delayscope.llm.quality import fit_quality, judge_quality, quality_limits, score_quality
 from delayscope.llm.staging import settled
@@ -40,10 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as a mix of their sources takes them; those without an id or words are not taken."""
-    taken = mix_sources(docs, cycled_weights(docs, (5, 2, 1))).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    """Documents as often as a mix of their sources takes them, in its order; those without words are not taken."""
+    return mix_documents(docs, cycled_weights(docs, (5, 2, 1)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
