@@ -114,8 +114,12 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
                      .select("id", "size", "own", F.coalesce("component", "id").alias("component"), F.posexplode("keys"))
                      .select("id", "size", "component", (F.col("size") - F.col("own") - F.col("pos")).alias("left"),
                              F.col("col").alias("key")), "postings")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"))
-    open_keys = placed.join(mixed.where("one < other").select("key"), "key")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"),
+                                      F.min("size").alias("smallest"), F.max("left").alias("longest"))
+    # Rows that not even the best partner possible under the key could link to stay out, so templates with much own text cost little.
+    partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
+    open_keys = (placed.join(mixed.where("one < other").select("key", "smallest", "longest"), "key")
+                 .where(F.least("left", "longest") * (100 + percent) >= (F.col("size") + partner) * percent))
     right = open_keys.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "component", "left")))
     most = F.least("left", "left_b")
     rest = (open_keys.join(right, "key")
