@@ -136,19 +136,20 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, x))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float = 5e-5, steps: int = 1000) -> np.ndarray:
-    """Weights of a logistic regression over rows that occur ``times``.
+def _logistic(row: np.ndarray, word: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float = 5e-5, steps: int = 1000) -> np.ndarray:
+    """Weights of a logistic regression over rows that occur ``times``; ``row`` and ``word`` list what each row has.
 
-    The last column is constant; the weights of the others are kept sparse by an L1 penalty.
+    The last word is in every row; the weights of the others are kept sparse by an L1 penalty.
     """
-    share = (times / times.sum()).astype(np.float32)
-    weights = momentum = np.zeros(x.shape[1], np.float32)
-    rate = np.float32(4 / max(1.0, float(share @ x.sum(axis=1) ** 2)))
+    share, width = times / times.sum(), int(word.max()) + 1
+    weights = momentum = np.zeros(width)
+    rate = 4 / max(1.0, float(share @ np.bincount(row).astype(float) ** 2))
     for k in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ momentum, -50, 50))) - y) * share
-        moved = momentum - rate * (error @ x)
-        moved[:-1] = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate * np.float32(penalty), 0)
-        weights, momentum = moved, moved + np.float32(k / (k + 3)) * (moved - weights)
+        x = np.bincount(row, momentum[word])
+        error = (1 / (1 + np.exp(-np.clip(x, -50, 50))) - y) * share
+        moved = momentum - rate * np.bincount(word, error[row], width)
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate * penalty, 0)
+        weights, momentum = moved, moved + k / (k + 3) * (moved - weights)
     return weights
 
 
@@ -180,12 +181,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000,
     clean, toxic = (total.clean, total.toxic) if total else (0, 0)
     if not clean or not toxic:
         return ToxicityModel(letters, {}, math.log((toxic + 0.5) / (clean + 0.5)))
-    # Words that toxic documents have more often than chance: evidence beyond the logarithm of the
-    # number of words leaves about one that is there by luck.
-    rate = toxic / (clean + toxic)
-    evidence = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("clean")) * rate))
+    # Words that toxic documents have much more often than clean ones; the regression drops those that add nothing.
     marks = [r.word for r in counts.where(f"word != '' AND toxic > 2 AND toxic / {toxic} > 3 * clean / {clean}")
-             .where(evidence > math.log(counts.count())).orderBy("word").collect()]
+             .orderBy("word").collect()]
     place = {w: k for k, w in enumerate(marks)}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +193,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000,
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["hits", "label"])
 
     seen = labelled.mapInArrow(hits, "hits array<int>, label int").groupBy("hits", "label").count().collect()  # `rows` at most
-    x = np.zeros((len(seen), len(marks) + 1), np.float32)
-    for k, row in enumerate(seen):
-        x[k, row.hits] = 1
-    x[:, -1] = 1
-    weights = _logistic(x, np.array([row.label > 0 for row in seen], np.float32), np.array([row["count"] for row in seen]))
+    found = [[*r.hits, len(marks)] for r in seen]
+    weights = _logistic(np.repeat(np.arange(len(seen)), [len(f) for f in found]), np.concatenate(found),
+                        np.array([r.label > 0 for r in seen], float), np.array([r["count"] for r in seen], float))
     return ToxicityModel(letters, {w: float(v) for w, v in zip(marks, weights) if v}, float(weights[-1]))
 
 
