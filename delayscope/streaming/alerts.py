@@ -27,7 +27,7 @@ def delay_alerts(records: DataFrame, late_seconds: float = LATE_SECONDS) -> Data
 
     def turns(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last, late = state.get if state.exists else (-(1 << 62), False)
-        minutes = pd.concat(batches).sort_values(BROKER_ORDER)
+        minutes = pd.concat(batches).sort_values(BROKER_ORDER, ignore_index=True)  # each batch counts its rows from 0
         at = minutes["window_start_ts"].astype("datetime64[us]").astype("int64")
         newest = at.cummax().shift(fill_value=last).clip(lower=last)
         minutes = minutes[at > newest]
