@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.timefns import utc_hour
 from delayscope.operators.messages import RECORD_KEY
+from delayscope.session import run_folder
 
 # What an event's delay may depend on, from coarse to fine.  Each effect is learned from what the
 # coarser ones leave unexplained.
@@ -21,15 +22,23 @@ def delay_forecast(past: DataFrame, later: DataFrame, prior_events: float = 100.
     ids that are NULL or new say nothing.  Only past events and the event's own route, trip, stop and time
     count.  Without past events there are no rows.
     """
+    spark = past.sparkSession
+    folder = run_folder(spark, "delay-effects")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    # Each effect builds on all coarser ones.  Written, they are worked out once, and Spark sees how small they are.
     fields = ["route_id", "trip_id", "stop_id", utc_hour(F.col("event_time")).alias("hour")]
-    overall = past.agg(F.avg("delay_seconds").alias("expected")).where("expected IS NOT NULL")
-    # Past events that agree in all fields are one row with their number.
-    known = past.groupBy(*fields).agg(F.count(F.lit(1)).alias("n"), F.sum("delay_seconds").alias("total")).crossJoin(
-        F.broadcast(overall))
+    known = written(past.select("delay_seconds", *fields), "past")
+    overall = written(known.agg(F.avg("delay_seconds").alias("expected")).where("expected IS NOT NULL"), "mean")
+    known = known.crossJoin(F.broadcast(overall))
     asked = later.select(*RECORD_KEY, "delay_seconds", *fields).crossJoin(F.broadcast(overall))
     for keys in EFFECTS:
-        effect = known.groupBy(*keys).agg(
-            (F.sum(F.col("total") - F.col("n") * F.col("expected")) / (F.sum("n") + prior_events)).alias("effect"))
+        effect = written(known.groupBy(*keys).agg(
+            (F.sum(F.col("delay_seconds") - F.col("expected")) / (F.count("expected") + prior_events)).alias("effect")),
+            "-".join(keys))
         known, asked = (
             side.join(effect, keys, "left").withColumn("expected", F.col("expected") + F.coalesce("effect", F.lit(0.0)))
             .drop("effect") for side in (known, asked))

@@ -69,3 +69,17 @@ def test_forecast_learns_from_the_past_alone(spark):
     changed = delay_forecast(past, later.withColumn("delay_seconds", F.lit(9999))).collect()
     assert all(abs(r.predicted_delay_seconds - known[r.msg_offset]) < 1e-6 for r in changed)
     assert delay_forecast(past.where("false"), later).count() == 0
+
+
+def test_forecast_reads_each_past_event_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    kind = "kafka_partition int, msg_offset long, route_id string, trip_id string, stop_id string, delay_seconds int, event_time timestamp"
+    events = spark.createDataFrame([(0, k, "1", f"t{k % 5}", "s", k % 60, dt.datetime(2025, 2, 3, k % 24)) for k in range(300)], kind)
+    past = spark.createDataFrame(events.rdd.mapPartitions(counted), kind)
+    assert delay_forecast(past, events).count() == 300 and read.value == 300
