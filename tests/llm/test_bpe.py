@@ -30,3 +30,12 @@ def test_ids_equal_the_reference_encoder(spark):
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
+
+
+def test_known_words_stay_bounded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        bpe = RelationalBpe(file.read())
+    for k in range(100_000, 450_000, 50_000):
+        bpe.encode([" ".join(map(str, range(k, k + 50_000)))])
+    assert len(bpe._words) <= 300_000
