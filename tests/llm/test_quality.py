@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from delayscope.llm import quality
 from delayscope.llm.quality import ByteModel, count_triples, fit_quality, judge_quality, quality_limits, score_quality
 
 
@@ -91,3 +92,19 @@ def test_perplexities_equal_a_plain_kneser_ney_model(spark):
     prior = 60 * sum(log_p[k] for k in trusted) / sum(size[k] for k in trusted)
     for k in texts:
         assert np.isclose(got[k], np.exp(-(log_p[k] + prior) / (size[k] + 60)), rtol=1e-6), (k, texts[k])
+
+
+def test_pairs_are_packed_and_groups_change_nothing(spark, monkeypatch):
+    rng = random.Random(9)
+    names = [a + b + c for a in ("ta", "ri", "no", "el") for b in ("ka", "li", "do", "ser") for c in ("", "n", "s")]
+    docs = spark.createDataFrame([(k, " ".join(rng.choice(names) for _ in range(50))) for k in range(120)], "doc_id long, text string")
+    trusted = docs.where("doc_id < 80").select("doc_id")
+    scores = lambda model: {r.doc_id: r.perplexity for r in score_quality(docs, model).collect()}
+    whole = scores(fit_quality(docs, trusted))
+    monkeypatch.setattr(quality, "_GROUP_BYTES", 6000)
+    monkeypatch.setattr(quality, "_PART_BYTES", 9000)
+    model = fit_quality(docs, trusted)
+    got = scores(model)
+    assert got.keys() == whole.keys() and all(np.isclose(got[k], whole[k], rtol=1e-9) for k in whole)
+    # Over a thousand different pairs take a few rows beside those of the words.
+    assert model.pairs > 1000 and model.facts.count() < 2 * len(names)
