@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.llm.components import connected_components
-from delayscope.llm.shingles import chunks, long_lists, set_digest, shingle_sets
+from delayscope.llm.pieces import text_slices
+from delayscope.llm.shingles import long_lists, set_digest, shingle_sets
 from delayscope.llm.staging import settled
 
 
@@ -36,20 +37,18 @@ def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
     """Per document its set size, the digest of its set and its n-grams: all, or the lowest hashes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = 0
-            for texts in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
-                sets = shingle_sets(texts, width)
-                sizes = [len(s) for s in sets]
-                lack = [n * (100 - percent) // 100 for n in sizes]
-                kept = sets if whole else [s[: 2 * m + 1] for s, m in zip(sets, lack)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(sizes, pa.int32()),
-                     pa.array([set_digest(s) for s in sets], pa.int64()), long_lists(kept)],
-                    ["id", "size", "digest", "grams"])
-                start += len(texts)
-
-    return docs.mapInArrow(hashed, "id long, size int, digest long, grams array<long>")
+        for batch in text_slices(batches, 1 << 20):
+            texts = [t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()]
+            sets = shingle_sets(texts, width)
+            sizes = [len(s) for s in sets]
+            lack = [n * (100 - percent) // 100 for n in sizes]
+            kept = sets if whole else [s[: 2 * m + 1] for s, m in zip(sets, lack)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), pa.array(sizes, pa.int32()),
+                 pa.array([set_digest(s) for s in sets], pa.int64()), long_lists(kept)],
+                ["id", "size", "digest", "grams"])
+
+    return docs.select("text", "id").mapInArrow(hashed, "id long, size int, digest long, grams array<long>")
 
 
 def _shared(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
-from delayscope.llm.overlap_join import link_near_copies
+import pyarrow as pa
+
+from delayscope.llm.overlap_join import _sets, link_near_copies
 
 FOLD = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -65,3 +69,15 @@ def test_empty_table_repeats_nulls_and_extra_columns(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, size int").withColumnRenamed("size", "digest")
     got = sorted((r.doc_id or 0, r.component_id) for r in link_near_copies(df).collect())
     assert got == [(0, None), (5, 5), (5, 5), (9, 5)]
+
+
+def test_long_batches_are_hashed_in_small_slices():
+    docs = SimpleNamespace(select=lambda *names: docs, mapInArrow=lambda run, schema: run)
+    batch = pa.record_batch({"text": [" " * (1 << 20)] * 150, "id": range(150)})
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in _sets(docs, 5, 80, whole=False)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 150 and peak < 140 << 20
