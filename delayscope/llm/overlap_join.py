@@ -37,7 +37,7 @@ def _sets(docs: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
     """Per document its set size, the digest of its set and its n-grams: all, or the lowest hashes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1 << 20):
+        for batch in text_slices(batches, 1 << 18):
             texts = [t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()]
             sets = shingle_sets(texts, width)
             sizes = [len(s) for s in sets]

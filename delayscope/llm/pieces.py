@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -15,8 +16,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACES = regex.compile(r" \s")
 
 
+def free_unused_memory() -> None:
+    """Give freed memory back to the system, which a Python worker would otherwise hold between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of their first column have about ``limit`` bytes at most."""
+    """The batches cut so that the texts of their first column have about ``limit`` bytes at most.
+
+    Memory that the slices no longer need is given back after the last one.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False))
         start = 0
@@ -25,6 +37,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iter
             end = max(start + 1, int(np.searchsorted(size, before + limit, "right")))
             yield batch.slice(start, end - start)
             start = end
+    free_unused_memory()
 
 
 class Memo(dict):

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.llm.pieces import text_slices
+from delayscope.llm.pieces import free_unused_memory, text_slices
 from delayscope.llm.staging import Workspace, settled
 
 _PRIOR = 60  # bytes of average text that each document is taken to start with, so that short ones aren't judged by chance
@@ -50,7 +50,7 @@ def count_triples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(triple, n) over all texts; a triple is three bytes as one number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16 << 20):
+        for batch in text_slices(batches, 2 << 20):
             found, n = np.unique(_triples(np.frombuffer(b"".join(_texts(batch.column(0))), np.uint8)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["triple", "n"])
 
@@ -360,6 +360,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                     ["part", "pairs"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        free_unused_memory()
         words = known.filter(pc.is_valid(known["key"]))
         pairs = [_unpacked(b.as_py()).reshape(2, -1) for b in known["pairs"].drop_null()]
         keys = np.concatenate([words["key"].to_numpy().astype(np.uint64), *(np.cumsum(p[0]) for p in pairs), [np.uint64((1 << 63) - 1)]])
@@ -388,6 +389,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     def judge(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             return result(table, [], [], [])
+        free_unused_memory()
         told = sorted(zip(told["part"].to_pylist(), told["data"].to_pylist()))
         trusted = {d.decode() for p, d in told if p < 0}
         texts = _texts(table["__text"].combine_chunks())

@@ -17,7 +17,7 @@ import pyarrow as pa
 SEPARATORS = b"\x09\x0a\x0b\x0c\x0d\x20"
 _SPACED = bytes(32 if b in SEPARATORS else b for b in range(256))
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in _SPACED)
-_CHUNK = 1 << 20  # bytes of text hashed at once, which bounds the temporary arrays
+_CHUNK = 1 << 18  # bytes of text hashed at once, which bounds the temporary arrays
 _BASE = 0x9E3779B97F4A7C15
 _WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -81,7 +81,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
 
 def chunks(texts: list[bytes | None]) -> Iterator[list[bytes]]:
-    """The texts in order, in lists of about a megabyte; a null text is empty."""
+    """The texts in order, in lists of about a quarter of a megabyte; a null text is empty."""
     part, size = [], 0
     for text in texts:
         part.append(text or b"")

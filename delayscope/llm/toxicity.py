@@ -65,7 +65,7 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 1 << 19):  # its letters take 8 bytes each
             x = _letter_codes(b" ".join(t or b"" for t in batch.column(0).cast(pa.binary()).to_pylist()))
             if len(x) > 2:
                 total += np.bincount(x[:-2] * 729 + x[1:-1] * 27 + x[2:], minlength=27**3)
